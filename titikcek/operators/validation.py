@@ -125,14 +125,15 @@ def validate_register(
     register: DataFrame,
     boundaries: DataFrame,
     strict: bool = False,
+    extra: list[str] | None = None,
     **join_opts,
 ) -> DataFrame:
-    """The whole check: the register's 33 columns plus ``vflag_006``.
+    """The whole check: the register's 33 columns (plus ``extra`` ones) and ``vflag_006``.
 
     With ``strict`` the check first fails with :class:`StrictCoordinateError`
     when a checkable row has coordinate text other than a plain decimal.
     """
-    register = register.select(*REGISTER_COLUMNS)
+    register = register.select(*REGISTER_COLUMNS, *(extra or []))
     if strict:
         assert_strict_coordinates(register)
     features = prepare_features(boundaries)
@@ -144,3 +145,31 @@ def validate_register(
 def anomalies(flagged: DataFrame) -> DataFrame:
     """Flagged rows that failed the check (``vflag_006`` other than ``sesuai``)."""
     return flagged.where(F.col(FLAG_COLUMN) != LABEL_OK)
+
+
+def result_counts(register: DataFrame, boundaries: DataFrame, **join_opts) -> DataFrame:
+    """Per id: how many outside (``n_out``) and inside (``n_in``) results its checkable rows got."""
+    features = prepare_features(boundaries)
+    matches = points_in_villages(register.select(*REGISTER_COLUMNS), features, **join_opts)
+    return (
+        points_outside(matches).where(F.col("idsbr").isNotNull())
+        .groupBy("idsbr")
+        .agg(F.count_if(F.col("outside")).alias("n_out"), F.count_if(~F.col("outside")).alias("n_in"))
+    )
+
+
+def with_row_anomaly(register: DataFrame, boundaries: DataFrame, **join_opts) -> DataFrame:
+    """Register rows (no fan-out) with ``any_anomaly``: some flagged copy of the row fails the check.
+
+    A row's flagged copies share its ``gcs_result`` and take the results of
+    its id, so the row fails when the survey found it and its id has an
+    outside result or no result at all.
+    """
+    counts = result_counts(register, boundaries, **join_opts).select(
+        F.col("idsbr").alias("_rid"), "n_out")
+    cols = register.columns
+    keyed = register.withColumn(
+        "_key", F.coalesce(F.col("idsbr"), F.concat(F.lit("\u0000"), F.xxhash64(*cols).cast("string"))))
+    joined = keyed.join(counts, keyed["_key"] == counts["_rid"], "left")
+    bad = (F.col("gcs_result") == CHECK_RESULT) & (F.col("_rid").isNull() | (F.col("n_out") > 0))
+    return joined.select(*[keyed[c] for c in cols], F.coalesce(bad, F.lit(False)).alias("any_anomaly"))
