@@ -11,7 +11,7 @@ from titikcek.functions.text import WHITESPACE_CLASS, extract_kbli
 from titikcek.operators import validation as V
 from titikcek.operators.ranking import top_k_per_group
 from titikcek.operators.spatial import prepare_features, spatial_join_within
-from titikcek.plans.pipeline import boundaries, flagged, register
+from titikcek.plans.pipeline import CONTAINMENT_SQL, FLAGGED_SQL, _POINTS_SQL, boundaries, flagged, register
 from titikcek.schema import FLAG_COLUMN, LABEL_INVALID, LABEL_OK, REGISTER_COLUMNS
 
 _BLANK = f"^[{WHITESPACE_CLASS}]*$"
@@ -258,3 +258,126 @@ def code_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("level", "code").agg(
         F.count(F.lit(1)).alias("name_count"), F.array_sort(F.collect_list("name")).alias("names"),
     ).where(F.col("name_count") >= 2)
+
+
+# DuckDB SQL over the same tables, stating what each report returns. -------------
+
+_PARSE = "CASE WHEN regexp_matches({c}, '^-?[0-9]+([.,][0-9]+)?$') THEN CAST(replace({c}, ',', '.') AS DOUBLE) END"
+
+OFFICER_ANOMALY_RATES_SQL = FLAGGED_SQL + """
+SELECT gc_username, count(*) AS flagged_rows,
+       count(*) FILTER (WHERE starts_with(vflag_006, '🙅: kode wilayah')) AS outside_rows,
+       count(*) FILTER (WHERE vflag_006 = '🙅: latlong_status_gc invalid') AS invalid_rows,
+       (count(*) FILTER (WHERE vflag_006 <> 'sesuai'))::DOUBLE / count(*) AS anomaly_rate
+FROM flagged GROUP BY gc_username"""
+
+TOP_OFFICERS_BY_ANOMALIES_SQL = FLAGGED_SQL + """,
+c AS (SELECT kdkab, gc_username, count(*) AS anomaly_count FROM flagged
+      WHERE vflag_006 <> 'sesuai' AND gc_username IS NOT NULL AND kdkab IS NOT NULL AND kdkab <> ''
+      GROUP BY kdkab, gc_username),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY kdkab ORDER BY anomaly_count DESC, gc_username) AS rank FROM c)
+SELECT kdkab, rank::INTEGER, gc_username, anomaly_count FROM ranked WHERE rank <= 10"""
+
+VILLAGE_ANOMALY_RATES_SQL = FLAGGED_SQL + """
+SELECT kode_wilayah, count(*) AS flagged_rows, count(*) FILTER (WHERE vflag_006 <> 'sesuai') AS anomaly_rows,
+       (count(*) FILTER (WHERE vflag_006 <> 'sesuai'))::DOUBLE / count(*) AS anomaly_rate,
+       count(DISTINCT idsbr) AS businesses
+FROM flagged GROUP BY kode_wilayah"""
+
+UNCOVERED_VILLAGES_SQL = "WITH " + _POINTS_SQL + "," + CONTAINMENT_SQL + """,
+villages AS (SELECT substr(idsls, 1, 10) AS iddesa, min(nmkab) AS nmkab, min(nmdesa) AS nmdesa
+             FROM sls_boundary WHERE idsls IS NOT NULL AND geometry IS NOT NULL GROUP BY 1),
+covered AS (SELECT DISTINCT substr(idsls, 1, 10) AS iddesa FROM hits WHERE idsls IS NOT NULL)
+SELECT v.iddesa, v.nmkab, v.nmdesa,
+       (SELECT count(*) FROM biz_register r WHERE r.kode_wilayah = v.iddesa) AS declared_rows
+FROM villages v WHERE v.iddesa NOT IN (SELECT iddesa FROM covered)"""
+
+STATUS_BREAKDOWN_SQL = """
+SELECT kdkab, gcs_result, latlong_status_gc, count(*) AS row_count FROM biz_register GROUP BY ALL"""
+
+HIERARCHY_CODE_MISMATCH_SQL = """
+SELECT idsbr, kode_wilayah, kdprov, kdkab, kdkec, kddesa FROM biz_register
+WHERE kode_wilayah IS NOT NULL AND kdprov IS NOT NULL AND kdkab IS NOT NULL AND kdkec IS NOT NULL
+  AND kddesa IS NOT NULL AND kode_wilayah <> kdprov || kdkab || kdkec || kddesa"""
+
+GRID_DENSITY_SQL = FLAGGED_SQL + """,
+reg AS (SELECT *, row_number() OVER () AS rid FROM biz_register),
+bad AS (SELECT DISTINCT idsbr FROM flagged WHERE vflag_006 <> 'sesuai' AND idsbr IS NOT NULL),
+gp AS (SELECT """ + _PARSE.format(c="longitude_gc") + " AS lon, " + _PARSE.format(c="latitude_gc") + """ AS lat,
+        gcs_result = '1' AND (idsbr IS NULL OR idsbr IN (SELECT idsbr FROM res WHERE outside)
+                              OR idsbr NOT IN (SELECT idsbr FROM res WHERE idsbr IS NOT NULL)) AS anomalous
+      FROM reg)
+SELECT floor(lon * 100)::BIGINT AS cell_x, floor(lat * 100)::BIGINT AS cell_y, count(*) AS point_count,
+       count(*) FILTER (WHERE anomalous) AS anomaly_points
+FROM gp WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY 1, 2"""
+
+DECLARED_VS_LOCATED_DISTRICT_SQL = "WITH " + _POINTS_SQL.replace(
+    "SELECT row_number() OVER () AS pid, idsbr,", "SELECT row_number() OVER () AS pid, idsbr, kode_wilayah,") + \
+    "," + CONTAINMENT_SQL + """,
+loc AS (SELECT pid, min(substr(idsls, 1, 10)) AS located_desa FROM hits WHERE idsls IS NOT NULL GROUP BY pid)
+SELECT pts.idsbr, pts.kode_wilayah, loc.located_desa,
+  CASE WHEN loc.located_desa IS NULL THEN 'unlocated'
+       WHEN loc.located_desa = pts.kode_wilayah THEN 'same_village'
+       WHEN substr(loc.located_desa, 1, 4) = substr(pts.kode_wilayah, 1, 4) THEN 'same_district'
+       ELSE 'other_district' END AS status
+FROM pts LEFT JOIN loc ON pts.pid = loc.pid"""
+
+KBLI_DIVISION_COUNTS_SQL = """
+WITH k AS (
+  SELECT *, regexp_extract(kegiatan_usaha, 'KBLI:\\s*(\\S+)', 1) AS raw FROM biz_register
+), c AS (
+  SELECT *, regexp_replace(regexp_replace(raw, '\\]+$', ''), ',+$', '') AS code FROM k
+), d AS (
+  SELECT kdkab, idsbr, CASE WHEN code <> '' AND code <> '-' AND regexp_matches(code, '^[0-9]{2}')
+                             THEN substr(code, 1, 2) END AS division FROM c
+)
+SELECT kdkab, division, count(*) AS row_count, count(DISTINCT idsbr) AS businesses FROM d GROUP BY ALL"""
+
+OFFICER_DISTRICT_SPREAD_SQL = """
+WITH per AS (SELECT gc_username, kdkab, count(*) AS n FROM biz_register
+             WHERE gc_username IS NOT NULL AND regexp_matches(kdkab, '^[0-9]{2}$') GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY gc_username ORDER BY n DESC, kdkab) AS r,
+                  sum(n) OVER (PARTITION BY gc_username) AS rows, count(*) OVER (PARTITION BY gc_username) AS districts
+           FROM per)
+SELECT gc_username, rows::BIGINT, districts, kdkab AS main_kdkab, n::DOUBLE / rows AS main_share FROM ranked WHERE r = 1"""
+
+GC_SHIFT_DISTANCE_SQL = """
+WITH p AS (SELECT idsbr, kdkab, """ + _PARSE.format(c="longitude_gc") + " AS lon, " + \
+    _PARSE.format(c="latitude_gc") + " AS lat, " + _PARSE.format(c="longitude") + " AS rlon, " + \
+    _PARSE.format(c="latitude") + """ AS rlat FROM biz_register)
+SELECT idsbr, kdkab, 2 * 6371000.0 * asin(sqrt(least(1.0, greatest(0.0,
+    pow(sin(radians(lat - rlat) / 2), 2) + cos(radians(rlat)) * cos(radians(lat)) * pow(sin(radians(lon - rlon) / 2), 2)))))
+    AS shift_m
+FROM p WHERE lon BETWEEN -180 AND 180 AND rlon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND rlat BETWEEN -90 AND 90"""
+
+DUPLICATE_IDSBR_SQL = """
+SELECT idsbr, count(*) AS row_count, count(DISTINCT biz_register) AS distinct_rows,
+       count(DISTINCT biz_register) = 1 AS exact_copies_only
+FROM biz_register WHERE idsbr IS NOT NULL GROUP BY idsbr HAVING count(*) >= 2"""
+
+DUPLICATE_LOCATIONS_SQL = """
+WITH p AS (SELECT idsbr, gc_username, """ + _PARSE.format(c="longitude_gc") + " AS lon, " + \
+    _PARSE.format(c="latitude_gc") + """ AS lat FROM biz_register)
+SELECT lon, lat, count(DISTINCT idsbr) AS business_count, count(DISTINCT gc_username) AS officer_count,
+       count(*) AS row_count
+FROM p WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY lon, lat HAVING count(DISTINCT idsbr) >= 2"""
+
+CODE_NAME_CONFLICTS_SQL = """
+WITH pairs AS (
+  SELECT 'kab' AS level, kdkab AS code, nmkab AS name FROM biz_register
+  UNION ALL SELECT 'kec', kdkab || kdkec, nmkec FROM biz_register
+  UNION ALL SELECT 'desa', kode_wilayah, nmdesa FROM biz_register
+  UNION ALL SELECT 'kab', substr(idsls, 3, 2), nmkab FROM sls_boundary
+  UNION ALL SELECT 'kec', substr(idsls, 3, 5), nmkec FROM sls_boundary
+  UNION ALL SELECT 'desa', substr(idsls, 1, 10), nmdesa FROM sls_boundary
+), d AS (SELECT DISTINCT * FROM pairs WHERE code IS NOT NULL AND name IS NOT NULL)
+SELECT level, code, count(*) AS name_count, list_sort(list(name)) AS names FROM d
+GROUP BY level, code HAVING count(*) >= 2"""
+
+REGISTER_COMPLETENESS_COLUMNS_SQL = """
+SELECT c.column_name, r.kdkab, count(*) AS row_count,
+  count(*) FILTER (WHERE c.v IS NULL OR regexp_matches(c.v, '^\\s*$')) AS missing_count,
+  (count(*) FILTER (WHERE c.v IS NULL OR regexp_matches(c.v, '^\\s*$')))::DOUBLE / count(*) AS missing_share
+FROM (SELECT *, row_number() OVER () AS rid FROM biz_register) r,
+     LATERAL (UNPIVOT (SELECT r.* EXCLUDE (rid)) ON COLUMNS(*) INTO NAME column_name VALUE v) c
+GROUP BY ALL"""
