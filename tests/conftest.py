@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import sys
@@ -47,6 +48,8 @@ def duck(sf001):
 
 
 def norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return "nan" if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
