@@ -140,3 +140,64 @@ def spatial_join_within(
     )
     joined = pts.join(right, cond_col, how)
     return joined.select(*[pts[c] for c in points.columns], *[F.col(f"_f_{c}").alias(c) for c in feature_cols])
+
+
+# Projection parameter of the point on an edge, clamped to the segment.
+_T = ("greatest(0.0, least(1.0, (({px} - e.x1) * (e.x2 - e.x1) + ({py} - e.y1) * (e.y2 - e.y1))"
+      " / (pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2))))")
+_SEGMENT_DISTANCE = (
+    "array_min(transform(flatten({edges}), e -> sqrt("
+    "pow({px} - (e.x1 + " + _T + " * (e.x2 - e.x1)), 2) + "
+    "pow({py} - (e.y1 + " + _T + " * (e.y2 - e.y1)), 2))))"
+)
+
+
+def distance_to_edges_expr(px: str, py: str, edges: str = "part_edges") -> Column:
+    """Smallest planar distance (degrees) from (px, py) to any ring edge."""
+    return F.expr(_SEGMENT_DISTANCE.format(px=px, py=py, edges=edges))
+
+
+def nearest_feature(points: DataFrame, features: DataFrame, key: str, lon: str = "lon", lat: str = "lat",
+                    radii: tuple[float, ...] = (1 / 16, 1 / 2, 4.0, 32.0, 512.0),
+                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Nearest feature (by distance to its edges) for each point, searched in growing radii.
+
+    Round ``r`` joins the still-unresolved points to features whose bounding
+    box grown by ``r`` covers the point's cell (cells of size ``r``); a point
+    whose best distance is at most ``r`` is final, since every feature that
+    close is among its candidates. Unresolved points go to the next radius;
+    each round's remainder is checkpointed, so the plan does not grow. Output:
+    ``key``, ``nearest_idsls``, ``distance_deg``. Ties go to the smallest id.
+    """
+    spark = points.sparkSession
+    todo = points.select(key, F.col(lon).alias("_px"), F.col(lat).alias("_py"))
+    done = []
+    for r in radii:
+        grown = features.select(
+            F.col("idsls").alias("_fid"), F.col("part_edges").alias("_f_edges"),
+            (F.col("min_lon") - r).alias("_x0"), (F.col("max_lon") + r).alias("_x1"),
+            (F.col("min_lat") - r).alias("_y0"), (F.col("max_lat") + r).alias("_y1"))
+        cells = (grown
+                 .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_x0") / r), F.floor(F.col("_x1") / r))))
+                 .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_y0") / r), F.floor(F.col("_y1") / r)))))
+        size = feature_side_bytes(features.withColumn("min_lon", F.col("min_lon") - r)
+                                  .withColumn("max_lon", F.col("max_lon") + r)
+                                  .withColumn("min_lat", F.col("min_lat") - r)
+                                  .withColumn("max_lat", F.col("max_lat") + r), r)
+        right = F.broadcast(cells) if size <= broadcast_bytes else cells
+        pts = todo.withColumn("_pcx", F.floor(F.col("_px") / r)).withColumn("_pcy", F.floor(F.col("_py") / r))
+        j = pts.join(right, (pts["_pcx"] == right["_cx"]) & (pts["_pcy"] == right["_cy"]))
+        j = j.withColumn("_d", distance_to_edges_expr("_px", "_py", "_f_edges"))
+        best = j.groupBy(key).agg(F.min(F.struct("_d", "_fid")).alias("_b")).select(
+            key, F.col("_b._fid").alias("nearest_idsls"), F.col("_b._d").alias("distance_deg"))
+        final = best.where(F.col("distance_deg") <= r)
+        if r == radii[-1]:
+            done.append(best)
+            break
+        final = final.checkpoint()
+        done.append(final)
+        todo = todo.join(final.select(key), key, "left_anti").checkpoint()
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out

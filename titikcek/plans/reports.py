@@ -381,3 +381,32 @@ SELECT c.column_name, r.kdkab, count(*) AS row_count,
 FROM (SELECT *, row_number() OVER () AS rid FROM biz_register) r,
      LATERAL (UNPIVOT (SELECT r.* EXCLUDE (rid)) ON COLUMNS(*) INTO NAME column_name VALUE v) c
 GROUP BY ALL"""
+
+
+def nearest_village_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For checkable points inside no feature: the nearest feature and the planar distance to it."""
+    from titikcek.operators.spatial import nearest_feature
+    from titikcek.session import shared_dir
+
+    shared_dir(spark)
+    reg = register(spark, data_dir)
+    pts = V.checkable_points(reg).where(in_lon_range("lon") & in_lat_range("lat")) \
+        .withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    all_features = prepare_features(boundaries(spark, data_dir))
+    inside = spatial_join_within(pts.select("_row", "lon", "lat"), all_features, how="inner").select("_row")
+    outside = pts.join(inside, "_row", "left_anti")
+    named = all_features.where(F.col("idsls").isNotNull())
+    near = nearest_feature(outside.select("_row", "lon", "lat"), named, "_row")
+    return outside.join(near, "_row").select("idsbr", "nearest_idsls", "distance_deg")
+
+
+NEAREST_VILLAGE_DISTANCE_SQL = "WITH " + _POINTS_SQL + "," + CONTAINMENT_SQL + """,
+outside AS (SELECT * FROM pts WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+            AND pid NOT IN (SELECT pid FROM hits)),
+seg AS (SELECT o.pid, o.idsbr, e.idsls,
+          greatest(0.0, least(1.0, ((o.lon - e.x1) * (e.x2 - e.x1) + (o.lat - e.y1) * (e.y2 - e.y1))
+                                   / (pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2)))) AS t, o.lon, o.lat, e.x1, e.y1, e.x2, e.y2
+        FROM outside o, edges e WHERE e.idsls IS NOT NULL AND NOT (e.x1 = e.x2 AND e.y1 = e.y2)),
+d AS (SELECT pid, idsbr, idsls, min(sqrt(pow(lon - (x1 + t * (x2 - x1)), 2) + pow(lat - (y1 + t * (y2 - y1)), 2))) AS dist
+      FROM seg GROUP BY pid, idsbr, idsls)
+SELECT idsbr, arg_min(idsls, (dist, idsls)) AS nearest_idsls, min(dist) AS distance_deg FROM d GROUP BY pid, idsbr"""
