@@ -68,3 +68,39 @@ def test_entity_groups_link_company_and_names(spark):
     write_parquet(spark, rows, REGISTER_SCHEMA, folder, "biz_register")
     got = sorted(tuple(r) for r in entities.business_entity_groups(spark, folder).collect())
     assert got == [("a1", "a1", 3), ("a2", "a1", 3), ("a3", "a1", 3)]
+
+
+def test_density_clusters_match_brute_force(spark):
+    from titikcek.operators.clustering import density_clusters
+
+    rnd = random.Random(11)
+    pts = []
+    for c, (x0, y0) in enumerate([(105.0, -5.0), (105.02, -5.0), (105.5, -5.5)]):
+        for i in range(12 if c < 2 else 4):
+            pts.append((f"b{c}{i:02d}", x0 + rnd.uniform(-0.004, 0.004), y0 + rnd.uniform(-0.004, 0.004)))
+    pts += [(f"s{i}", 104 + rnd.random(), -4 - rnd.random()) for i in range(30)]
+    df = spark.createDataFrame(pts, "idsbr string, lon double, lat double")
+    got = {(r.idsbr, r.lon, r.lat): (r.cluster_id, r.cluster_size)
+           for r in density_clusters(df, "idsbr", 500.0, 5).collect()}
+    n = len(pts)
+    near = [[j for j in range(n) if _hav(pts[i][1], pts[i][2], pts[j][1], pts[j][2]) <= 500] for i in range(n)]
+    core = [i for i in range(n) if len(near[i]) >= 5]
+    parent = {i: i for i in core}
+
+    def find(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+    for i in core:
+        for j in near[i]:
+            if j in parent:
+                parent[find(i)] = find(j)
+    groups = {}
+    for i in core:
+        groups.setdefault(find(i), []).append(i)
+    expected = {}
+    for members in groups.values():
+        cid = min(pts[i][0] for i in members)
+        for i in members:
+            expected[pts[i]] = (cid, len(members))
+    assert got == expected

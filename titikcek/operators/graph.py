@@ -18,9 +18,11 @@ from titikcek.session import shared_dir
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """``node, component`` where component is the smallest node id of the node's component."""
     shared_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    labels = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct() \
+        .withColumn("label", F.col("node")).checkpoint()
+    e = e.where(F.col("a") != F.col("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         # Shortcut: propagate along edges, then jump labels once (label of the label).
         offered = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")

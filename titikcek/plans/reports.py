@@ -410,3 +410,14 @@ seg AS (SELECT o.pid, o.idsbr, e.idsls,
 d AS (SELECT pid, idsbr, idsls, min(sqrt(pow(lon - (x1 + t * (x2 - x1)), 2) + pow(lat - (y1 + t * (y2 - y1)), 2))) AS dist
       FROM seg GROUP BY pid, idsbr, idsls)
 SELECT idsbr, arg_min(idsls, (dist, idsls)) AS nearest_idsls, min(dist) AS distance_deg FROM d GROUP BY pid, idsbr"""
+
+
+def anomaly_hotspot_clusters(spark: SparkSession, data_dir: str, radius_m: float = 500.0,
+                             min_points: int = 5) -> DataFrame:
+    """Dense clusters of anomalous ground-check points (core points within ``radius_m``)."""
+    from titikcek.operators.clustering import density_clusters
+    from titikcek.operators.dashboard import map_anomalies
+
+    pts = map_anomalies(flagged(spark, data_dir)).where(
+        F.col("idsbr").isNotNull() & in_lon_range("lon") & in_lat_range("lat")).select("idsbr", "lon", "lat")
+    return density_clusters(pts, "idsbr", radius_m, min_points)
