@@ -10,6 +10,18 @@ CASES = [
     ("anomalies", pipeline.anomalies, pipeline.ANOMALIES_SQL),
     ("export_anomaly_geojson", pipeline.export_anomaly_geojson, pipeline.EXPORT_ANOMALY_GEOJSON_SQL),
     ("anomalies_by_district", pipeline.anomalies_by_district, pipeline.ANOMALIES_BY_DISTRICT_SQL),
+    ("checkable_records", pipeline.checkable_records, pipeline.CHECKABLE_RECORDS_SQL),
+    ("lenient_coordinates", pipeline.lenient_coordinates, pipeline.LENIENT_COORDINATES_SQL),
+    ("village_ids", pipeline.village_ids, pipeline.VILLAGE_IDS_SQL),
+    ("district_counts", pipeline.district_counts, pipeline.DISTRICT_COUNTS_SQL),
+    ("located_anomalies", pipeline.located_anomalies, pipeline.LOCATED_ANOMALIES_SQL),
+    ("facet_filter", pipeline.facet_filter, pipeline.FACET_FILTER_SQL),
+    ("anomaly_total", pipeline.anomaly_total, pipeline.ANOMALY_TOTAL_SQL),
+    ("anomaly_extent", pipeline.anomaly_extent, pipeline.ANOMALY_EXTENT_SQL),
+    ("facet_values", pipeline.facet_values, pipeline.FACET_VALUES_SQL),
+    ("recap_listing", pipeline.recap_listing, pipeline.RECAP_LISTING_SQL),
+    ("marker_rows", pipeline.marker_rows, pipeline.MARKER_ROWS_SQL),
+    ("job_summary_counts", pipeline.job_summary_counts, pipeline.JOB_SUMMARY_COUNTS_SQL),
 ]
 
 

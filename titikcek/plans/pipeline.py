@@ -348,3 +348,52 @@ def ground_check_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     S.export_anomalies_by_district(spark, V.anomalies(flagged_df), f"{out_dir}/kabupaten_split_anomali")
     write_feature_collection(export_anomaly_geojson_rows(flagged_df), f"{out_dir}/anomali_titik", "anomali_titik")
     return flagged_df
+
+
+CHECKABLE_RECORDS_SQL = "SELECT * FROM biz_register WHERE gcs_result = '1' AND latlong_status_gc = 'valid'"
+
+LENIENT_COORDINATES_SQL = "SELECT idsbr, latitude_gc, longitude_gc, " + _LENIENT.format(c="latitude_gc") + \
+    " AS lat, " + _LENIENT.format(c="longitude_gc") + " AS lon FROM biz_register"
+
+VILLAGE_IDS_SQL = "SELECT idsls, substr(coalesce(idsls, 'None'), 1, 10) AS iddesa FROM sls_boundary"
+
+DISTRICT_COUNTS_SQL = "SELECT kdkab, count(*) AS row_count FROM biz_register GROUP BY kdkab ORDER BY kdkab NULLS FIRST"
+
+LOCATED_ANOMALIES_SQL = MAP_ANOMALIES_SQL + """
+SELECT idsbr, vflag_006, lon, lat FROM map WHERE lon IS NOT NULL AND lat IS NOT NULL"""
+
+FACET_FILTER_SQL = MAP_ANOMALIES_SQL + """
+SELECT idsbr, nama_usaha, nmkab, nmkec, nmdesa, gc_username, vflag_006, lon, lat FROM map
+WHERE lon IS NOT NULL AND lat IS NOT NULL"""
+
+ANOMALY_TOTAL_SQL = MAP_ANOMALIES_SQL + """
+SELECT count(*) AS anomaly_count FROM map WHERE lon IS NOT NULL AND lat IS NOT NULL"""
+
+ANOMALY_EXTENT_SQL = MAP_ANOMALIES_SQL + """
+SELECT count(*) AS point_count, min(lon) AS min_lon, min(lat) AS min_lat, max(lon) AS max_lon, max(lat) AS max_lat
+FROM map WHERE lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat)"""
+
+FACET_VALUES_SQL = MAP_ANOMALIES_SQL + """,
+m AS (SELECT * FROM map WHERE lon IS NOT NULL AND lat IS NOT NULL),
+fv AS (SELECT 'nmkab' AS facet, nmkab AS value FROM m UNION ALL SELECT 'nmkec', nmkec FROM m
+      UNION ALL SELECT 'nmdesa', nmdesa FROM m UNION ALL SELECT 'gc_username', gc_username FROM m)
+SELECT DISTINCT facet, value FROM fv WHERE value IS NOT NULL AND value <> ''"""
+
+RECAP_LISTING_SQL = FLAGGED_SQL + """
+SELECT nmkab, nmkec, nmdesa, idsbr, latitude_gc, longitude_gc, gc_username, vflag_006 FROM flagged
+WHERE vflag_006 <> 'sesuai'"""
+
+MARKER_ROWS_SQL = FLAGGED_SQL + """,
+m AS (SELECT *,
+  CASE WHEN regexp_matches(replace(latitude_gc, ',', '.'), '^-?[0-9]+([.][0-9]+)?$') THEN CAST(replace(latitude_gc, ',', '.') AS DOUBLE) END AS lat,
+  CASE WHEN regexp_matches(replace(longitude_gc, ',', '.'), '^-?[0-9]+([.][0-9]+)?$') THEN CAST(replace(longitude_gc, ',', '.') AS DOUBLE) END AS lon
+  FROM flagged WHERE vflag_006 <> 'sesuai')
+SELECT idsbr, lat, lon, nama_usaha, gc_username, vflag_006 FROM m WHERE lat IS NOT NULL AND lon IS NOT NULL"""
+
+JOB_SUMMARY_COUNTS_SQL = FLAGGED_SQL + """
+SELECT (SELECT count(*) FROM flagged) AS total_rows,
+       (SELECT count(*) FROM flagged WHERE vflag_006 <> 'sesuai') AS anomaly_rows,
+       (SELECT count(*) FROM biz_register) AS register_rows,
+       (SELECT count(*) FROM (SELECT regexp_replace(regexp_replace(regexp_extract(kegiatan_usaha, 'KBLI:\\s*(\\S+)', 1),
+            '\\]+$', ''), ',+$', '') AS k FROM biz_register) WHERE k <> '' AND k <> '-') AS kbli_rows,
+       (SELECT count(DISTINCT coalesce(kdkab, chr(0))) FROM biz_register) AS district_count"""
