@@ -17,6 +17,9 @@ Texts with equal multisets are joined first. Bands of slots then name
 buckets. Within a bucket, members are compared with its leaders; members
 that still belong to another class are compared with all of it, so that no
 link is lost, while the copies in a large group need one comparison each.
+Multisets are fetched only for pairs whose signatures agree nearly as often as
+similar texts do, and that can reach the threshold at all: a shingle that only one
+text has is shared with no other, which bounds the similarity of edited copies closely.
 """
 
 from __future__ import annotations
@@ -39,6 +42,9 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 5
 
+#: Standard deviations by which a pair's signatures may agree less than expected at the threshold.
+SCREEN_DEVIATIONS = 4
+
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 4 << 20
 
@@ -72,10 +78,10 @@ def bag_signatures(elements: np.ndarray, weights: np.ndarray, texts: np.ndarray,
 
 def _draw(seeds, weights, texts, low, width, limit, slots, earliest, values) -> None:
     """Draw the points of one weight range up to the time limit of each text and keep the earliest of each slot."""
-    time, step = np.zeros(len(seeds)), np.uint64(0)
+    time = np.zeros(len(seeds))
     while len(seeds):
-        step += np.uint64(1)
-        point = mix(seeds + step * _GOLD)
+        seeds = seeds + _GOLD
+        point = mix(seeds)
         time = time - np.log(((point >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / width
         going = time <= limit[texts]
         seeds, weights, texts, time, point = seeds[going], weights[going], texts[going], time[going], point[going]
@@ -112,8 +118,30 @@ def _occurrences(shingles: np.ndarray, counts: np.ndarray, owner: np.ndarray, n_
     return [marks[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def _packed_slots(signature: np.ndarray) -> np.ndarray:
+    """Four bits of each slot, sixteen slots in a number."""
+    n, slots = signature.shape
+    padded = np.zeros((n, -(-slots // 16) * 16), np.uint64)
+    padded[:, :slots] = signature & np.uint64(15)
+    return np.bitwise_or.reduce(padded.reshape(n, -1, 16) << np.arange(0, 64, 4, dtype=np.uint64), axis=2)
+
+
+def _may_be_similar(x: str, y: str, slots: int, similarity: float):
+    """Whether two columns of packed slots differ no more than similar texts do."""
+    agree = similarity + (1 - similarity) / 16
+    most = int(slots * (1 - agree) + SCREEN_DEVIATIONS * (slots * agree * (1 - agree)) ** 0.5)
+    differing = F.lit(0)
+    for k in range(-(-slots // 16)):
+        d = F.col(x)[k].bitwiseXOR(F.col(y)[k])
+        d = d.bitwiseOR(F.shiftrightunsigned(d, 1))
+        d = d.bitwiseOR(F.shiftrightunsigned(d, 2))
+        differing += F.bit_count(d.bitwiseAND(F.lit(0x1111111111111111)))
+    return differing <= most
+
+
 def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, bands: int = BANDS, band_slots: int = BAND_SLOTS) -> DataFrame:
-    """``doc_id, content, bands, shingles``: a key equal for equal multisets, band keys, and the packed multiset."""
+    """``doc_id, content, bands, slots, shingles``: a key equal for equal multisets, band keys, and the packed signature and multiset."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +149,9 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, bands: int = BANDS, ban
             for a, b in slices(texts, _SLICE_BYTES):
                 n = b - a
                 shingles, counts, owner = _multisets(texts.slice(a, n), size)
-                signature = bag_signatures(shingles, counts, owner, n, bands * band_slots).reshape(n, bands, band_slots)
+                signature = bag_signatures(shingles, counts, owner, n, bands * band_slots)
+                packed = _packed_slots(signature)
+                signature = signature.reshape(n, bands, band_slots)
                 key = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (n, bands))
                 for k in range(band_slots):
                     key = mix(key * _GOLD + signature[:, :, k])
@@ -133,10 +163,12 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, bands: int = BANDS, ban
                     batch["doc_id"].slice(a, n),
                     pa.array([row.tobytes() for row in content], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[filled].ravel().view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * packed.shape[1]), pa.array(packed.ravel().view(np.int64))),
                     pa.array(_occurrences(shingles, counts, owner, n), pa.binary()),
-                ], ["doc_id", "content", "bands", "shingles"])
+                ], ["doc_id", "content", "bands", "slots", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketched, "doc_id long, content binary, bands array<long>, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        sketched, f"doc_id {id_type}, content binary, bands array<long>, slots array<long>, shingles binary")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -152,9 +184,29 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                 keep.append(shared >= similarity * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    id_type = sets.schema["doc_id"].dataType.simpleString()
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(checked, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(checked, f"a {id_type}, b {id_type}")
+
+
+def _core_sizes(sets: DataFrame) -> DataFrame:
+    """``doc_id, n, core``: the occurrences in each multiset, and those that another multiset has as well."""
+    id_type = sets.schema["doc_id"].dataType.simpleString()
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 256):
+                part = batch.slice(k, 256)
+                marks = [np.frombuffer(x.as_buffer(), "<i4") for x in part["shingles"]]
+                rows = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(marks))], ["doc_id", "mark"])
+
+    marks = sets.select("doc_id", "shingles").mapInArrow(listed, f"doc_id {id_type}, mark int")
+    lone = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
+    lone = lone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("lone"))
+    n = F.length("shingles") / 4
+    return sets.join(lone, "doc_id", "left").select("doc_id", n.alias("n"), (n - F.coalesce("lone", F.lit(0))).alias("core"))
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS,
@@ -167,23 +219,34 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int
     left out.
     """
     sketch = written(sketches(docs.where("doc_id IS NOT NULL"), size, bands, band_slots), "sketches")
-    distinct = written(sketch.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "texts")
+    distinct = written(sketch.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("slots").alias("slots")), "texts")
     members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = written(members.join(shared, "bucket"), "buckets")
+    slots = written(distinct.select("doc_id", "slots").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "slots")
+    alike = _may_be_similar("_slots", "slots", bands * band_slots, similarity)
     sets = written(sketch.select("doc_id", "shingles").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "multisets")
 
     led = buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     led = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    led = led.join(slots.select(F.col("doc_id").alias("a"), F.col("slots").alias("_slots")), "a").join(slots.withColumnRenamed("doc_id", "b"), "b")
+    led = led.where(alike).select("a", "b")
     links = written(_similar(led, sets, similarity), "links")
     classes = written(connected_components(links, "a", "b"), "classes")
 
     placed = buckets.join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     split = placed.groupBy("bucket").agg(F.mode("class").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
-    placed = written(placed.join(split.where("low < high").select("bucket", "main"), "bucket"), "split-buckets")
-    apart = placed.where("class <> main").select("bucket", F.col("doc_id").alias("a"), F.col("class").alias("_class"))
-    pairs = apart.join(placed, "bucket").where("class <> _class").select(
+    placed = placed.join(split.where("low < high").select("bucket", "main"), "bucket")
+    placed = written(placed, "split-buckets")
+    cores = written(_core_sizes(sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")), "cores")
+    placed = placed.join(slots, "doc_id").join(cores, "doc_id")
+    apart = placed.where("class <> main").select(
+        F.col("bucket").alias("_bucket"), F.col("doc_id").alias("a"), F.col("class").alias("_class"), F.col("slots").alias("_slots"),
+        F.col("n").alias("_n"), F.col("core").alias("_core"))
+    shared = F.least("core", "_core")
+    reachable = shared >= similarity * (F.col("n") + F.col("_n") - shared)
+    pairs = apart.join(placed, (F.col("bucket") == F.col("_bucket")) & (F.col("class") != F.col("_class")) & reachable & alike).select(
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     late = written(_similar(pairs, sets, similarity), "late-links")
     if not late.isEmpty():
