@@ -5,8 +5,8 @@ question mark, exclamation mark or line end) is hashed, and the hash is added to
 three of 24 cells. Subtracting the sketches of two versions cancels what
 they share. What is left is recovered by peeling: a cell that holds a single hash
 gives it away, it is taken out of its other cells, and so on. If the versions
-differ by more than a sketch can hold, four larger sketches are
-tried in its place, each for a quarter of the hashes, and so on until all are peeled.
+differ by more than a sketch can hold, eight sketches are tried in its place,
+each for an eighth of the hashes, and so on until all are peeled.
 
 Everything is a Spark SQL expression.
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from titikcek.session import read_table
 
-#: How often a sketch may be split in four: enough for 8 * 4 ** 14 differing passages.
-RETRIES = 14
+#: How often a sketch may be split in eight: enough for 8 ** 10 differing passages.
+RETRIES = 9
 #: Neighbouring documents that are ordered together, on average, and groups of them at most.
 GROUP_DOCUMENTS = 2000
 MOST_GROUPS = 4096
@@ -36,10 +36,10 @@ def _sketch(hashes: str) -> str:
 
 def _peeled(cells: str) -> str:
     """SQL for the number of hashes recovered from subtracted cells; null if some remain."""
-    taken = f"""transform(s.cells, (x, i) -> if((shiftright(p[0].key, 3 * (i div 8)) & 7) = i % 8,
-        named_struct('n', x.n - p[0].n, 'key', x.key ^ p[0].key, 'check', x.check ^ p[0].check), x))"""
-    step = f"""transform(array(filter(s.cells, x -> abs(x.n) = 1 AND x.check = xxhash64(x.key))), p -> if(size(p) = 0,
-        named_struct('cells', s.cells, 'found', s.found, 'going', false),
+    taken = """transform(s.cells, (x, i) -> if((shiftright(p.key, 3 * (i div 8)) & 7) = i % 8,
+        named_struct('n', x.n - p.n, 'key', x.key ^ p.key, 'check', x.check ^ p.check), x))"""
+    single = "get(filter(s.cells, x -> (x.n = 1 OR x.n = -1) AND x.check = xxhash64(x.key)), 0)"
+    step = f"""transform(array({single}), p -> if(p IS NULL, named_struct('cells', s.cells, 'found', s.found, 'going', false),
         named_struct('cells', {taken}, 'found', s.found + 1, 'going', true)))[0]"""
     return f"""aggregate(sequence(1, 24), named_struct('cells', {cells}, 'found', 0, 'going', true), (s, k) -> if(s.going, {step}, s),
         s -> if(forall(s.cells, x -> x.n = 0 AND x.key = 0), s.found, null))"""
@@ -52,8 +52,8 @@ def _differences(level: int = 0) -> str:
         (p, q) -> named_struct('n', p.n - q.n, 'key', p.key ^ q.key, 'check', p.check ^ q.check))"""
     if level == RETRIES:
         return f"coalesce({_peeled(subtracted)}, size({v}.x) + size({v}.y))"
-    part = lambda side: f"filter({v}.{side}, h -> (shiftright(h, {62 - 2 * level}) & 3) = g{level})"
-    larger = f"""aggregate(transform(transform(sequence(0, 3), g{level} -> named_struct('x', {part('x')}, 'y', {part('y')})),
+    part = lambda side: f"filter({v}.{side}, h -> (shiftright(h, {61 - 3 * level}) & 7) = g{level})"
+    larger = f"""aggregate(transform(transform(sequence(0, 7), g{level} -> named_struct('x', {part('x')}, 'y', {part('y')})),
         v{level + 1} -> {_differences(level + 1)}), 0, (a, n) -> a + n)"""
     return f"if(size({v}.x) + size({v}.y) = 0, 0, coalesce({_peeled(subtracted)}, {larger}))"
 
@@ -72,9 +72,8 @@ def fingerprint(text: str, hashes: str) -> Column:
 
 def likeness(x: str, y: str) -> Column:
     """Share of all passages of two texts that both have, from their columns of hashes; 1 if neither has any."""
-    differing = F.expr(f"transform(array(named_struct('x', {x}, 'y', {y})), v0 -> {_differences()})[0]")
-    total = F.size(x) + F.size(y)
-    return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))
+    compared = f"named_struct('total', size({x}) + size({y}), 'differing', transform(array(named_struct('x', {x}, 'y', {y})), v0 -> {_differences()})[0])"
+    return F.expr(f"transform(array({compared}), c -> if(c.total = 0, 1D, (c.total - c.differing) / (c.total + c.differing)))[0]")
 
 
 def with_next(docs: DataFrame) -> DataFrame:
