@@ -3,7 +3,8 @@
 Field officers type coordinates by hand, so the text carries decimal commas,
 spaces, dashes, ``NaN`` and the like. Spark's own cast accepts more than a
 plain decimal (padding, ``NaN``, ``1.5d``), so every parser here first checks
-the text against an explicit pattern and only then casts.
+the text against an explicit pattern and only then casts. Patterns close with
+``\\z``, the true end of the text: ``$`` would let a final line break through.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, ASCII digits, optional fraction.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # The same with a comma allowed as the decimal point.
-DECIMAL_OR_COMMA_PATTERN = r"^-?[0-9]+([.,][0-9]+)?$"
+DECIMAL_OR_COMMA_PATTERN = r"^-?[0-9]+([.,][0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +25,7 @@ def _col(c: Column | str) -> Column:
 def parse_coord(c: Column | str) -> Column:
     """Coordinate text to double; a comma may be the decimal point; other text gives null."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_OR_COMMA_PATTERN), F.translate(c, ",", ".").cast("double"))
+    return F.when(c.rlike(DECIMAL_OR_COMMA_PATTERN), F.translate(c, ",", ".").try_cast("double"))
 
 
 def parse_coord_lenient(c: Column | str) -> Column:
@@ -35,7 +36,7 @@ def parse_coord_lenient(c: Column | str) -> Column:
     """
     c = _col(c)
     replaced = F.regexp_replace(c, r"^([^,]*),", "$1.")
-    return F.when(replaced.rlike(DECIMAL_PATTERN), replaced.cast("double"))
+    return F.when(replaced.rlike(DECIMAL_PATTERN), replaced.try_cast("double"))
 
 
 def strict_coord_is_bad(c: Column | str) -> Column:
@@ -47,7 +48,7 @@ def strict_coord_is_bad(c: Column | str) -> Column:
 def parse_coord_strict(c: Column | str) -> Column:
     """Plain decimal text to double; null stays null. Callers fail on bad text first."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.cast("double"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def make_point(lon: Column | str, lat: Column | str) -> Column:

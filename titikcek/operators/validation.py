@@ -96,7 +96,7 @@ def attach_spatial_result(register: DataFrame, outside: DataFrame) -> DataFrame:
     cols = register.columns
     keyed = register.withColumn(
         "_key",
-        F.coalesce(F.col("idsbr"), F.concat(F.lit("\u0000"), F.xxhash64(*cols).cast("string"))),
+        F.coalesce(F.col("idsbr"), F.concat(F.lit("\u0000"), F.monotonically_increasing_id())),
     )
     joined = keyed.join(counts, keyed["_key"] == counts["_rid"], "left")
     results = F.when(
@@ -169,7 +169,7 @@ def with_row_anomaly(register: DataFrame, boundaries: DataFrame, **join_opts) ->
         F.col("idsbr").alias("_rid"), "n_out")
     cols = register.columns
     keyed = register.withColumn(
-        "_key", F.coalesce(F.col("idsbr"), F.concat(F.lit("\u0000"), F.xxhash64(*cols).cast("string"))))
+        "_key", F.coalesce(F.col("idsbr"), F.concat(F.lit("\u0000"), F.monotonically_increasing_id())))
     joined = keyed.join(counts, keyed["_key"] == counts["_rid"], "left")
     bad = (F.col("gcs_result") == CHECK_RESULT) & (F.col("_rid").isNull() | (F.col("n_out") > 0))
     return joined.select(*[keyed[c] for c in cols], F.coalesce(bad, F.lit(False)).alias("any_anomaly"))

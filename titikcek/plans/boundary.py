@@ -28,7 +28,7 @@ def boundary_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     problems = F.array(
         F.when(F.col("idsls").isNull(), F.lit("null_id")),
         F.when(F.col("geometry").isNull(), F.lit("null_geometry")),
-        F.when(F.col("idsls").isNotNull() & ~F.col("idsls").rlike("^[0-9]{14}$"), F.lit("bad_id")),
+        F.when(F.col("idsls").isNotNull() & ~F.col("idsls").rlike(r"^[0-9]{14}\z"), F.lit("bad_id")),
         F.when(F.col("copies") > 1, F.lit("duplicate_feature")),
         F.when(F.exists(rings, lambda r: (F.size(r) > 0) & ((r[0][0] != F.element_at(r, -1)[0]) | (r[0][1] != F.element_at(r, -1)[1]))),
                F.lit("unclosed_ring")),

@@ -43,6 +43,8 @@ def dump_day_anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_register(staged: DataFrame, records: DataFrame) -> DataFrame:
     """Newest record per business: a delivery beats the register; later delivery, file, line win.
 
+    Register copies of one id that differ are told apart by a hash of their content, so every run keeps the same one.
+
     One grouped ``max_by`` per id; Spark combines map-side, so a frequent id
     never sends all its rows to one task.
     """
@@ -55,7 +57,7 @@ def merge_register(staged: DataFrame, records: DataFrame) -> DataFrame:
         F.lit("dump").alias("record_source"))
     both = reg.unionByName(new)
     payload = F.struct(*[F.col(c) for c in REGISTER_COLUMNS if c != "idsbr"], F.col("record_source"))
-    order = F.struct("_p", "dumped_at", "file_name", "line_no")
+    order = F.struct("_p", "dumped_at", "file_name", "line_no", F.xxhash64(*REGISTER_COLUMNS))
     best = both.groupBy("idsbr").agg(F.max_by(payload, order).alias("w"))
     return best.select("idsbr", "w.*").select(*REGISTER_COLUMNS, "record_source")
 

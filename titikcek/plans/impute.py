@@ -87,7 +87,7 @@ def _join_back(rows: DataFrame, preds: DataFrame) -> DataFrame:
 def impute_district_learned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, "impute_district", table_path(data_dir, "biz_register"))
     reg = register(spark, data_dir)
-    two = F.col("kdkab").rlike("^[0-9]{2}$")
+    two = F.col("kdkab").rlike(r"^[0-9]{2}\z")
     sizes = reg.where(two).groupBy("kdkab").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_CLASS_ROWS)
     labelled = reg.join(sizes.select("kdkab"), "kdkab", "left_semi")
     holdout = F.pmod(F.xxhash64(F.coalesce("idsbr", F.lit(""))), F.lit(5)) == 0

@@ -15,7 +15,7 @@ from titikcek.plans.pipeline import CONTAINMENT_SQL, FLAGGED_SQL, _POINTS_SQL, b
 from titikcek.schema import FLAG_COLUMN, LABEL_INVALID, LABEL_OK, REGISTER_COLUMNS
 
 _BLANK = f"^[{WHITESPACE_CLASS}]*$"
-_TWO_DIGITS = "^[0-9]{2}$"
+_TWO_DIGITS = r"^[0-9]{2}\z"
 
 
 def _is_anomaly():
@@ -219,7 +219,7 @@ def duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def coordinate_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, malformed, comma-decimal, zero and out-of-range counts of the coordinate text."""
     reg = register(spark, data_dir)
-    comma = r"^-?[0-9]+,[0-9]+$"
+    comma = r"^-?[0-9]+,[0-9]+\z"
     aggs = []
     for field, limit in (("latitude_gc", 90.0), ("longitude_gc", 180.0)):
         c = F.col(field)

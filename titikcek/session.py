@@ -58,14 +58,3 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{digest}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -15,6 +15,7 @@ from titikcek.functions.text import district_file_name, extract_kbli
 from titikcek.schema import PROVINCE_CODE, REGISTER_COLUMNS, UNKNOWN_NAME
 
 FILE_COLUMN = "file"
+CODE_COLUMN = "code"
 
 
 def _read_manifest(spark: SparkSession, path: str, key_cols: list[str]) -> DataFrame:
@@ -58,13 +59,16 @@ def convert_register_by_district(spark: SparkSession, register: DataFrame, out_d
     rows = register.select(*REGISTER_COLUMNS, extract_kbli("kegiatan_usaha").alias("KBLI"))
     rows = rows.join(names, rows["kdkab"].eqNullSafe(names["_kdkab"]), "left")
     rows = rows.withColumn(FILE_COLUMN, district_file_name("SBR_", F.col("kdkab"), F.col("_name")))
-    rows.select(*REGISTER_COLUMNS, "KBLI", "_name", FILE_COLUMN).write.mode("overwrite") \
-        .partitionBy(FILE_COLUMN).parquet(out_dir)
+    # Codes that share a file name, such as a missing and an empty one, stay in folders of their own.
+    rows = rows.withColumn(CODE_COLUMN, F.coalesce(F.concat(F.lit("kd"), "kdkab"), F.lit("none")))
+    rows.select(*REGISTER_COLUMNS, "KBLI", FILE_COLUMN, CODE_COLUMN).write.mode("overwrite") \
+        .partitionBy(FILE_COLUMN, CODE_COLUMN).parquet(out_dir)
     if not _has_partitions(spark, out_dir):
         return spark.createDataFrame([], "kdkab string, nmkab string, file_name string, row_count bigint")
     written = spark.read.option("basePath", out_dir).parquet(out_dir)
-    return written.groupBy("kdkab", F.col("_name").alias("nmkab"), F.col(FILE_COLUMN).alias("file_name")) \
-        .agg(F.count(F.lit(1)).alias("row_count"))
+    counts = written.groupBy("kdkab", F.col(FILE_COLUMN).alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(names, counts["kdkab"].eqNullSafe(names["_kdkab"])).select(
+        "kdkab", F.col("_name").alias("nmkab"), "file_name", "row_count")
 
 
 def _has_partitions(spark: SparkSession, path: str) -> bool:

@@ -49,5 +49,5 @@ def run_ingest(spark: SparkSession, source_glob: str, out_dir: str, available_no
 
 def stream_ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_ingest_dumps", table_path(data_dir, "biz_dump"))
-    run_ingest(spark, f"{data_dir.rstrip('/')}/biz_dump*.parquet", out)
+    run_ingest(spark, f"{data_dir.rstrip('/')}/biz_dump[.]parquet", out)
     return read_append_table(spark, f"{out}/staged", STAGED_SCHEMA)

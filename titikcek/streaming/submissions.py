@@ -1,8 +1,9 @@
 """Streaming views of ground-check submissions as they arrive.
 
 The source is the submission log read as a stream of Parquet files. Client
-retries repeat a ``submission_id`` with identical content, so each stream
-drops copies within a watermark on ``received_at``. Each micro-batch is then
+retries repeat a ``submission_id`` with identical content, so each job keeps a
+table of the ids it has taken and skips them from then on, however late a copy or a
+first submission arrives. Each micro-batch is then
 flagged with the batch location rule (a stream of static boundary features)
 and written to a table that a replayed batch rewrites identically, so a
 restart from the checkpoint neither loses nor double counts submissions.
@@ -21,9 +22,8 @@ from titikcek.schema import (
     CHECK_RESULT, CHECK_STATUS, LABEL_INVALID, LABEL_OK, LABEL_OUTSIDE, SUBMISSION_SCHEMA,
 )
 from titikcek.session import job_dir, read_table, table_path
-from titikcek.streaming.tables import read_append_table, read_version, write_batch, write_version
+from titikcek.streaming.tables import read_append_table, read_batches_before, read_version, write_batch, write_version
 
-DEDUP_WATERMARK = "1 hour"
 LATE_LIMIT_S = 24 * 3600
 
 FLAGGED_SCHEMA = T.StructType([
@@ -38,12 +38,11 @@ FLAGGED_SCHEMA = T.StructType([
 
 
 def submission_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct submissions as a stream (copies of a ``submission_id`` dropped)."""
+    """Submissions as a stream, copies included."""
     reader = spark.readStream.schema(SUBMISSION_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(f"{data_dir.rstrip('/')}/gc_submission*.parquet")
-    return stream.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["submission_id"])
+    return reader.parquet(f"{data_dir.rstrip('/')}/gc_submission[.]parquet")
 
 
 def flag_submissions(batch: DataFrame, features: DataFrame) -> DataFrame:
@@ -67,8 +66,20 @@ def flag_submissions(batch: DataFrame, features: DataFrame) -> DataFrame:
                       "submitted_at", "received_at")
 
 
+def new_submissions(batch: DataFrame, taken_dir: str, batch_id: int) -> DataFrame:
+    """One row for each submission of the batch that no earlier batch had; remembers their ids in ``taken_dir``."""
+    taken = read_batches_before(batch.sparkSession, taken_dir, batch_id, "submission_id long")
+    new = batch.dropDuplicates(["submission_id"]).join(taken, "submission_id", "left_anti")
+    write_batch(new.select("submission_id"), taken_dir, batch_id)
+    return new
+
+
 def _run(stream: DataFrame, checkpoint: str, handler, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Hand each micro-batch's new submissions to ``handler``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(new_submissions(batch, f"{checkpoint}-taken", batch_id), batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     q = writer.start()
     if available_now:
