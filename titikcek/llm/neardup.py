@@ -47,6 +47,7 @@ SCREEN_DEVIATIONS = 4
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 4 << 20
+_MEMBER_BITS = 1 << 23
 
 
 def bag_signatures(elements: np.ndarray, weights: np.ndarray, texts: np.ndarray, n_texts: int, slots: int) -> np.ndarray:
@@ -190,6 +191,30 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(checked, f"a {id_type}, b {id_type}")
 
 
+def _of_members(sketch: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the members alone.
+
+    A bitmap of fixed size holds the members' hashes and drops most other
+    rows before the join, so that their multisets are not shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_MEMBER_BITS)) + 1
+    parts = members.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()
+    bits = {row.part: bytes(row.bits) for row in parts}
+    part_bytes = 4096
+    bitmap = np.frombuffer(b"".join(bits.get(k + 1, bytes(part_bytes)) for k in range(_MEMBER_BITS // (8 * part_bytes))), np.uint8)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["at"].to_numpy() - 1
+            keep = bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.select(["doc_id", "shingles"]).filter(pa.array(keep.astype(bool)))
+
+    sets = sketch.select("doc_id", "shingles")
+    found = sets.withColumn("at", place).mapInArrow(likely, sets.schema)
+    return found.join(members, "doc_id", "left_semi")
+
+
 def _core_sizes(sets: DataFrame) -> DataFrame:
     """``doc_id, n, core``: the occurrences in each multiset, and those that another multiset has as well."""
     id_type = sets.schema["doc_id"].dataType.simpleString()
@@ -225,7 +250,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int
     buckets = written(members.join(shared, "bucket"), "buckets")
     slots = written(distinct.select("doc_id", "slots").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "slots")
     alike = _may_be_similar("_slots", "slots", bands * band_slots, similarity)
-    sets = written(sketch.select("doc_id", "shingles").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "multisets")
+    sets = written(_of_members(sketch, buckets.select("doc_id").distinct()), "multisets")
 
     led = buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     led = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
