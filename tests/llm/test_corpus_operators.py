@@ -175,17 +175,20 @@ def test_number_of_tables_follows_the_exact_distribution():
 
 
 def test_fingerprints_recover_all_differences(docs, rows, empty):
-    pairs = fingerprints.with_next(docs.where("doc_id <> 207"))
-    pairs = pairs.withColumn("x", fingerprints.passage_hashes(F.col("text"))).withColumn("y", fingerprints.passage_hashes(F.col("next_text")))
-    got = pairs.select("doc_id", "text", "next_text", fingerprints.likeness("x", "y").alias("near"), fingerprints.fingerprint("text", "x").alias("f")).collect()
-    ordered = [(i, t or "") for i, t, *_ in sorted(rows) if i != 207]
+    texts = fingerprints.with_next(docs)
+    got = fingerprints.compare_versions(texts.withColumn("edited", F.upper("text")).withColumn("kept_text", F.col("text")).withColumn("kept_next", F.col("next_text"))).collect()
+    ordered = [(i, t or "") for i, t, *_ in sorted(rows, key=lambda r: r[0])]
     following = {i: ordered[(k + 1) % len(ordered)][1] for k, (i, _) in enumerate(ordered)}
     passages = lambda t: {p for p in re.split(r"[.!?\n]", t) if p.strip(" ")}
+    alike = lambda x, y: len(x & y) / len(x | y) if x | y else 1
     for r in got:
-        x, y = passages(r.text), passages(r.next_text)
-        assert r.next_text == following[r.doc_id] and r.near == pytest.approx(len(x & y) / len(x | y) if x | y else 1)
-    assert len(got) == len(ordered) and len({r.f for r in got}) == len({r.text for r in got})
-    assert fingerprints.with_next(empty).collect() == []
+        x = passages(r.kept_text)
+        assert r.kept_next == following[r.doc_id] and r.near_next == pytest.approx(alike(x, passages(r.kept_next)))
+        assert r.near_edited == pytest.approx(alike(x, passages(r.kept_text.upper())))
+        assert (r.fingerprint == r.edited_fingerprint) == (r.kept_text == r.kept_text.upper())
+    assert len(got) == len(ordered) and len({r.fingerprint for r in got}) == len({r.kept_text for r in got})
+    none = fingerprints.with_next(empty)
+    assert fingerprints.compare_versions(none.withColumn("edited", F.col("text"))).collect() == []
 
 
 def test_repeated_paragraphs(spark, empty):

@@ -1,14 +1,14 @@
 """Document fingerprints that tell how much two versions share.
 
 A fingerprint is an invertible Bloom lookup sketch: each passage of a text (up to a full stop,
-question mark, exclamation mark or line end) is hashed, and the hash is added to
-three of 24 cells. Subtracting the sketches of two versions cancels what
-they share. What is left is recovered by peeling: a cell that holds a single hash
-gives it away, it is taken out of its other cells, and so on. If the versions
-differ by more than a sketch can hold, eight sketches are tried in its place,
-each for an eighth of the hashes, and so on until all are peeled.
-
-Everything is a Spark SQL expression.
+question mark, exclamation mark or line end) is hashed, and the hash is added to one cell
+in each of three rows of cells. A cell keeps how many hashes it got, and the exclusive or of the hashes and of
+their checks. Subtracting the sketches of two versions cancels what they share. What is left is recovered by
+peeling: a cell that holds a single hash gives it away, it is taken out of its two other cells, and so on.
+Pairs of versions that differ by more than a sketch can hold are tried again with larger sketches until all are peeled.
+
+Cells are rows of a table, and each peeling step is a grouped sum over them. All cells of a
+pair stay in one partition, so the steps of an attempt need a single shuffle of hashes.
 """
 
 from __future__ import annotations
@@ -16,72 +16,94 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from titikcek.llm.tables import written
 from titikcek.session import read_table
 
-#: How often a sketch may be split in eight: enough for 8 ** 10 differing passages.
-RETRIES = 9
+#: Cells in each of the three rows of a fingerprint.
+SLOTS = 8
+#: Peeling steps of an attempt; each looks at one of the three rows.
+STEPS = 9
 #: Neighbouring documents that are ordered together, on average, and groups of them at most.
 GROUP_DOCUMENTS = 2000
 MOST_GROUPS = 4096
 
-_CELLS = "transform(sequence(0, 23), i -> named_struct('shift', 3 * (i div 8), 'slot', i % 8))"
-_EMPTY = "named_struct('n', 0, 'key', 0L, 'check', 0L)"
+#: Cell number that counts the recovered hashes of a pair.
+_FOUND = -1
 
 
-def _sketch(hashes: str) -> str:
-    """SQL for the 24 cells of an array of hashes: how many, and the exclusive or of the hashes and of their checks."""
-    return f"""transform({_CELLS}, c -> aggregate(filter({hashes}, h -> (shiftright(h, c.shift) & 7) = c.slot), {_EMPTY},
-        (a, h) -> named_struct('n', a.n + 1, 'key', a.key ^ h, 'check', a.check ^ xxhash64(h))))"""
+def passage_hashes(text: Column) -> Column:
+    """Distinct hashes of the passages of a text; blank ones do not count, and null has none."""
+    passages = F.filter(F.split(F.coalesce(text, F.lit("")), r"[.!?\n]"), lambda x: F.trim(x) != "")
+    return F.array_distinct(F.transform(passages, lambda x: F.xxhash64(x)))
 
 
-def _peeled(cells: str) -> str:
-    """SQL for the number of hashes recovered from subtracted cells; null if some remain."""
-    taken = """transform(s.cells, (x, i) -> if((shiftright(p.key, 3 * (i div 8)) & 7) = i % 8,
-        named_struct('n', x.n - p.n, 'key', x.key ^ p.key, 'check', x.check ^ p.check), x))"""
-    single = "get(filter(s.cells, x -> (x.n = 1 OR x.n = -1) AND x.check = xxhash64(x.key)), 0)"
-    step = f"""transform(array({single}), p -> if(p IS NULL, named_struct('cells', s.cells, 'found', s.found, 'going', false),
-        named_struct('cells', {taken}, 'found', s.found + 1, 'going', true)))[0]"""
-    return f"""aggregate(sequence(1, 24), named_struct('cells', {cells}, 'found', 0, 'going', true), (s, k) -> if(s.going, {step}, s),
-        s -> if(forall(s.cells, x -> x.n = 0 AND x.key = 0), s.found, null))"""
+def _cell(key: str, row: int, attempt: int) -> Column:
+    """Cell of a hash in a row of ``slots`` cells (a power of two); every attempt deals hashes anew."""
+    slot = F.xxhash64(F.col(key), F.lit(3 * attempt + row)).bitwiseAND(F.col("slots") - 1)
+    return F.lit(row << 40) + slot
 
 
-def _differences(level: int = 0) -> str:
-    """SQL for the number of hashes that only one side of ``v{level}`` (``x`` and ``y``) has."""
-    v = f"v{level}"
-    subtracted = f"""zip_with({_sketch(f'{v}.x')}, {_sketch(f'{v}.y')},
-        (p, q) -> named_struct('n', p.n - q.n, 'key', p.key ^ q.key, 'check', p.check ^ q.check))"""
-    if level == RETRIES:
-        return f"coalesce({_peeled(subtracted)}, size({v}.x) + size({v}.y))"
-    part = lambda side: f"filter({v}.{side}, h -> (shiftright(h, {61 - 3 * level}) & 7) = g{level})"
-    larger = f"""aggregate(transform(transform(sequence(0, 7), g{level} -> named_struct('x', {part('x')}, 'y', {part('y')})),
-        v{level + 1} -> {_differences(level + 1)}), 0, (a, n) -> a + n)"""
-    return f"if(size({v}.x) + size({v}.y) = 0, 0, coalesce({_peeled(subtracted)}, {larger}))"
+def _summed(cells: DataFrame, *keys: str) -> DataFrame:
+    return cells.groupBy(*keys, "cell").agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
 
 
-def passage_hashes(text: Column) -> Column:
-    """Distinct hashes of the passages of a text; blank ones do not count."""
-    passages = F.filter(F.split(text, r"[.!?\n]"), lambda x: F.trim(x) != "")
-    return F.array_distinct(F.transform(passages, lambda x: F.xxhash64(x)))
+def sketch(hashes: DataFrame, *keys: str, attempt: int = 0) -> DataFrame:
+    """Cells ``n, key, check`` of the hashes ``key``, each counted ``n`` times (-1 subtracts), for each value of ``keys``."""
+    cells = F.array(*[_cell("key", row, attempt) for row in range(3)])
+    return _summed(hashes.select(*keys, "n", "key", F.xxhash64("key").alias("check"), F.explode(cells).alias("cell")), *keys)
+
 
+def _peeled(cells: DataFrame, attempt: int) -> DataFrame:
+    """``pair, differing, left``: hashes recovered from subtracted sketches, and cells that stay filled."""
+    found = F.struct(F.lit(_FOUND).cast("long").alias("cell"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
+    for step in range(STEPS):
+        row = step % 3
+        single = (F.shiftright("cell", 40) == row) & (F.abs("n") == 1) & (F.col("check") == F.xxhash64("key"))
+        taken = [F.struct(_cell("key", other, attempt).alias("cell"), (-F.col("n")).alias("n"), "key", "check") for other in range(3) if other != row]
+        after = F.when(single, F.array(found, *taken)).otherwise(F.array(F.struct("cell", "n", "key", "check")))
+        cells = _summed(cells.select("pair", "slots", F.inline(after)), "pair", "slots").where("n <> 0 OR key <> 0")
+    of_found = F.col("cell") == _FOUND
+    return cells.groupBy("pair").agg(F.coalesce(F.sum(F.when(of_found, F.col("n"))), F.lit(0)).alias("differing"), F.count_if(~of_found).alias("left"))
 
-def fingerprint(text: str, hashes: str) -> Column:
-    """The sketch of a column of hashes as text, after a hash of the whole text; equal for equal texts."""
-    cells = F.expr(f"array_join(transform({_sketch(hashes)}, c -> concat(hex(c.n), '.', hex(c.key), '.', hex(c.check))), ' ')")
-    return F.concat(F.hex(F.xxhash64(text)), F.lit(" "), cells)
 
+def differences(pairs: DataFrame) -> DataFrame:
+    """``pair, differing``: how many hashes only one of the arrays ``x`` and ``y`` has; pairs without any are left out.
 
-def likeness(x: str, y: str) -> Column:
-    """Share of all passages of two texts that both have, from their columns of hashes; 1 if neither has any."""
-    compared = f"named_struct('total', size({x}) + size({y}), 'differing', transform(array(named_struct('x', {x}, 'y', {y})), v0 -> {_differences()})[0])"
-    return F.expr(f"transform(array({compared}), c -> if(c.total = 0, 1D, (c.total - c.differing) / (c.total + c.differing)))[0]")
+    ``pair`` is a unique number. The first attempt uses sketches of the size of fingerprints. Pairs that it cannot
+    peel get sketches with room for all their hashes, then twice as much each time, until none is left.
+    """
+    done, todo, attempt = None, pairs.withColumn("slots", F.lit(SLOTS).cast("long")), 0
+    while True:
+        versions = F.array(F.struct(F.lit(1).cast("long").alias("n"), F.col("x").alias("keys")), F.struct(F.lit(-1).cast("long").alias("n"), F.col("y").alias("keys")))
+        hashes = todo.repartition("pair").select("pair", "slots", F.inline(versions)).select("pair", "slots", "n", F.explode("keys").alias("key"))
+        tried = written(_peeled(sketch(hashes, "pair", "slots", attempt=attempt).where("n <> 0 OR key <> 0"), attempt), "differences")
+        found = tried.where("left = 0").select("pair", "differing")
+        done = found if done is None else done.unionByName(found)
+        failed = tried.where("left > 0").select("pair")
+        if failed.isEmpty():
+            return done
+        attempt += 1
+        room = F.greatest(F.lit(2 * SLOTS), F.size("x") + F.size("y"))
+        larger = F.pow(F.lit(2), F.ceil(F.log2(room)) + attempt - 1).cast("long")
+        todo = pairs.join(failed, "pair", "left_semi").withColumn("slots", larger)
+
+
+def fingerprint(versions: DataFrame) -> DataFrame:
+    """``version, fingerprint``: the cells of the array ``keys`` as text; versions without passages are left out."""
+    hashes = versions.select("version", F.lit(SLOTS).cast("long").alias("slots"), F.lit(1).cast("long").alias("n"), F.explode("keys").alias("key"))
+    cells = sketch(hashes, "version", "slots").select("version", F.struct(
+        "cell", F.concat_ws(".", F.hex(F.shiftright("cell", 40) * SLOTS + F.col("cell").bitwiseAND(SLOTS - 1)), F.hex("n"), F.hex("key"), F.hex("check"))
+        .alias("text")).alias("cell"))
+    return cells.groupBy("version").agg(F.array_join(F.sort_array(F.collect_list("cell"))["text"], " ").alias("fingerprint"))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
     """``doc_id, text, next_text``: each text and that of the next larger ``doc_id``; the last is followed by the first.
 
+    Null texts count as empty, rows without ``doc_id`` come first, and rows with equal ``doc_id`` are ordered by their texts.
     Documents are ordered within groups of neighbours, so no task holds them all.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     groups = min(MOST_GROUPS, 1 + docs.count() // GROUP_DOCUMENTS)
     bounds = docs.approxQuantile("doc_id", [k / groups for k in range(1, groups)], 0.2 / groups) if groups > 1 else []
     group = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))), lambda b: b <= F.col("doc_id"))) if bounds else F.lit(0)
@@ -90,22 +112,51 @@ def with_next(docs: DataFrame) -> DataFrame:
     order = Window.orderBy("_group")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     heads = heads.select("_group", F.coalesce(F.lead("_head").over(order), F.first("_head").over(whole)).alias("_head"))
-    found = docs.withColumn("next_text", F.lead("text").over(Window.partitionBy("_group").orderBy("doc_id")))
+    found = docs.withColumn("next_text", F.lead("text").over(Window.partitionBy("_group").orderBy("doc_id", "text")))
     return found.join(heads, "_group").select("doc_id", "text", F.coalesce("next_text", "_head").alias("next_text"))
 
 
+def compare_versions(texts: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and ``edited``, and the likeness of ``text`` to ``edited`` and to ``next_text``.
+
+    ``near_edited`` and ``near_next`` are the shares of all passages of two texts that both have; 1 if neither has any.
+    A fingerprint starts with a hash of the whole text, so texts have equal ones only if they are equal.
+    The other columns are kept, but for the three texts.
+    """
+    names = ("text", "edited", "next_text")
+    kept = [c for c in texts.columns if c not in names]
+    rows = written(texts.select(
+        F.struct(*kept).alias("kept"), F.monotonically_increasing_id().alias("row"),
+        *[F.hex(F.xxhash64(name)).alias(f"{name}_hash") for name in names[:2]],
+        *[passage_hashes(F.col(name)).alias(f"{name}_keys") for name in names]), "versions")
+
+    def versions(*columns: tuple[str, ...]) -> Column:
+        """One entry per item of ``columns``; its number tells the row and the place in it."""
+        return F.inline(F.array(*[F.struct((F.col("row") * 2 + k).alias("number"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(item)]) for k, item in enumerate(columns)]))
+
+    sketches = fingerprint(rows.select(versions(("text_keys",), ("edited_keys",))).toDF("version", "keys"))
+    pairs = rows.select(versions(("text_keys", "edited_keys"), ("text_keys", "next_text_keys"))).toDF("pair", "x", "y")
+    facts = sketches.select(F.col("version").alias("number"), "fingerprint", F.lit(None).cast("long").alias("differing")).unionByName(
+        differences(pairs).select(F.col("pair").alias("number"), F.lit(None).cast("string").alias("fingerprint"), "differing"))
+    of = lambda k, c: F.max(F.when(F.col("number") % 2 == k, F.col(c)))
+    facts = facts.groupBy(F.shiftright("number", 1).alias("row")).agg(
+        of(0, "fingerprint").alias("f0"), of(1, "fingerprint").alias("f1"), of(0, "differing").alias("d0"), of(1, "differing").alias("d1"))
+
+    def likeness(other: str, differing: str) -> Column:
+        total, apart = F.size("text_keys") + F.size(other), F.coalesce(differing, F.lit(0))
+        return F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart))
+
+    return rows.join(facts, "row", "left").select(
+        "kept.*", F.concat_ws(" ", "text_hash", "f0").alias("fingerprint"), F.concat_ws(" ", "edited_hash", "f1").alias("edited_fingerprint"),
+        likeness("edited_keys", "d0").alias("near_edited"), likeness("next_text_keys", "d1").alias("near_next"))
+
+
 def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each document with an edited version and with the next document.
 
     The edited version has the last quarter of its characters replaced by the beginning of the next document.
     """
-    docs = with_next(read_table(spark, data_dir, "documents")).withColumn("n_chars", F.length("text"))
+    docs = with_next(read_table(spark, data_dir, "documents")).withColumn("n_chars", F.length("text").cast("long"))
     cut = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(F.col("text").substr(F.lit(1), F.col("n_chars") - cut), F.col("next_text").substr(F.lit(1), cut))
-    docs = docs.withColumn("edited", edited)
-    for name in ("text", "edited", "next_text"):
-        docs = docs.withColumn(f"{name}_hashes", passage_hashes(F.col(name)))
-    return docs.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("text", "text_hashes").alias("fingerprint"), fingerprint("edited", "edited_hashes").alias("edited_fingerprint"),
-        likeness("text_hashes", "edited_hashes").alias("near_edited"), likeness("text_hashes", "next_text_hashes").alias("near_next"))
+    edited = F.concat(F.col("text").substr(F.lit(1), F.col("n_chars").cast("int") - cut), F.col("next_text").substr(F.lit(1), cut))
+    return compare_versions(docs.withColumn("edited", edited).withColumn("edited_sha256", F.sha2("edited", 256)))
