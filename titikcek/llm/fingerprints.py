@@ -88,13 +88,19 @@ def differences(pairs: DataFrame) -> DataFrame:
         todo = pairs.join(failed, "pair", "left_semi").withColumn("slots", larger)
 
 
-def fingerprint(versions: DataFrame) -> DataFrame:
-    """``version, fingerprint``: the cells of the array ``keys`` as text; versions without passages are left out."""
-    hashes = versions.select("version", F.lit(SLOTS).cast("long").alias("slots"), F.lit(1).cast("long").alias("n"), F.explode("keys").alias("key"))
-    cells = sketch(hashes, "version", "slots").select("version", F.struct(
-        "cell", F.concat_ws(".", F.hex(F.shiftright("cell", 40) * SLOTS + F.col("cell").bitwiseAND(SLOTS - 1)), F.hex("n"), F.hex("key"), F.hex("check"))
-        .alias("text")).alias("cell"))
-    return cells.groupBy("version").agg(F.array_join(F.sort_array(F.collect_list("cell"))["text"], " ").alias("fingerprint"))
+def fingerprints(rows: DataFrame, *arrays: str) -> DataFrame:
+    """``row`` and, for each array of hashes, the filled cells of its sketch as text; rows without any passage are left out.
+
+    The result stays partitioned by ``row``, so the texts need no shuffle to be joined to other columns.
+    """
+    versions = F.array(*[F.struct(F.lit(k).alias("place"), F.col(name).alias("keys")) for k, name in enumerate(arrays)])
+    hashes = rows.select("row", *arrays).repartition("row").select("row", F.inline(versions)).select(
+        "row", "place", F.lit(SLOTS).cast("long").alias("slots"), F.lit(1).cast("long").alias("n"), F.explode("keys").alias("key"))
+    number = F.shiftright("cell", 40) * SLOTS + F.col("cell").bitwiseAND(SLOTS - 1)
+    cells = sketch(hashes, "row", "place", "slots").select("row", "place", F.struct(
+        number.alias("number"), F.concat_ws(".", F.hex(number), F.hex("n"), F.hex("key"), F.hex("check")).alias("text")).alias("cell"))
+    return cells.groupBy("row").agg(*[
+        F.array_join(F.sort_array(F.collect_list(F.when(F.col("place") == k, F.col("cell"))))["text"], " ").alias(name) for k, name in enumerate(arrays)])
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -125,30 +131,23 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     """
     names = ("text", "edited", "next_text")
     kept = [c for c in texts.columns if c not in names]
-    rows = written(texts.select(
+    rows = texts.select(
         F.struct(*kept).alias("kept"), F.monotonically_increasing_id().alias("row"),
         *[F.hex(F.xxhash64(name)).alias(f"{name}_hash") for name in names[:2]],
-        *[passage_hashes(F.col(name)).alias(f"{name}_keys") for name in names]), "versions")
-
-    def versions(*columns: tuple[str, ...]) -> Column:
-        """One entry per item of ``columns``; its number tells the row and the place in it."""
-        return F.inline(F.array(*[F.struct((F.col("row") * 2 + k).alias("number"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(item)]) for k, item in enumerate(columns)]))
-
-    sketches = fingerprint(rows.select(versions(("text_keys",), ("edited_keys",))).toDF("version", "keys"))
-    pairs = rows.select(versions(("text_keys", "edited_keys"), ("text_keys", "next_text_keys"))).toDF("pair", "x", "y")
-    facts = sketches.select(F.col("version").alias("number"), "fingerprint", F.lit(None).cast("long").alias("differing")).unionByName(
-        differences(pairs).select(F.col("pair").alias("number"), F.lit(None).cast("string").alias("fingerprint"), "differing"))
-    of = lambda k, c: F.max(F.when(F.col("number") % 2 == k, F.col(c)))
-    facts = facts.groupBy(F.shiftright("number", 1).alias("row")).agg(
-        of(0, "fingerprint").alias("f0"), of(1, "fingerprint").alias("f1"), of(0, "differing").alias("d0"), of(1, "differing").alias("d1"))
-
-    def likeness(other: str, differing: str) -> Column:
-        total, apart = F.size("text_keys") + F.size(other), F.coalesce(differing, F.lit(0))
-        return F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart))
-
-    return rows.join(facts, "row", "left").select(
-        "kept.*", F.concat_ws(" ", "text_hash", "f0").alias("fingerprint"), F.concat_ws(" ", "edited_hash", "f1").alias("edited_fingerprint"),
-        likeness("edited_keys", "d0").alias("near_edited"), likeness("next_text_keys", "d1").alias("near_next"))
+        *[passage_hashes(F.col(name)).alias(name) for name in names])
+    rows = written(rows.select("*", *[F.size(name).alias(f"{name}_size") for name in names]), "versions")
+
+    pairs = F.array(*[F.struct((F.col("row") * 2 + k).alias("pair"), F.col("text").alias("x"), F.col(other).alias("y")) for k, other in enumerate(names[1:])])
+    apart = differences(rows.select(F.inline(pairs))).groupBy(F.shiftright("pair", 1).alias("row")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("pair") % 2 == k, F.col("differing"))), F.lit(0)).alias(f"{other}_apart") for k, other in enumerate(names[1:])])
+
+    def likeness(other: str) -> Column:
+        total, differing = F.col("text_size") + F.col(f"{other}_size"), F.coalesce(f"{other}_apart", F.lit(0))
+        return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))
+
+    return rows.drop(*names).join(apart, "row", "left").join(fingerprints(rows, "text", "edited"), "row", "left").select(
+        "kept.*", F.concat_ws(" ", "text_hash", "text").alias("fingerprint"), F.concat_ws(" ", "edited_hash", "edited").alias("edited_fingerprint"),
+        likeness("edited").alias("near_edited"), likeness("next_text").alias("near_next"))
 
 
 def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
