@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titikcek.functions.text import WHITESPACE_CLASS
+from titikcek.operators import borders
+from titikcek.operators.graph import connected_components
 from titikcek.plans.pipeline import boundaries
 from titikcek.sources import boundaries as B
 
@@ -46,3 +48,22 @@ def polygon_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     geo = B.with_geometry(b).withColumn("area", B.feature_area())
     return geo.groupBy(F.substring("idsls", 3, 2).alias("kdkab")).agg(
         F.count(F.lit(1)).alias("feature_count"), F.sum("area").alias("area_sq_deg"))
+
+
+def boundary_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of features whose areas overlap: points there count for both."""
+    return borders.overlaps(boundaries(spark, data_dir))
+
+
+def district_contiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each district, and the connected pieces that they form.
+
+    Features hang together if they overlap or share a stretch of border; a
+    common corner is not enough. A feature without usable geometry is a piece of its own.
+    """
+    b = boundaries(spark, data_dir).where(F.col("geometry").isNotNull() & F.col("idsls").isNotNull()).distinct()
+    keyed = b.select(F.sha2(F.to_json(F.struct(*b.columns)), 256).alias("key"), F.substring("idsls", 3, 2).alias("kdkab"), "geometry")
+    links = borders.area_pairs(B.with_geometry(keyed), "kdkab")
+    pieces = connected_components(links, "a", "b")
+    return keyed.join(pieces, F.col("key") == F.col("node"), "left").groupBy("kdkab").agg(
+        F.count(F.lit(1)).alias("feature_count"), F.count_distinct(F.coalesce("component", "key")).alias("piece_count"))
