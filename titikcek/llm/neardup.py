@@ -188,7 +188,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     id_type = sets.schema["doc_id"].dataType.simpleString()
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(checked, f"a {id_type}, b {id_type}")
+    # Multisets are long: they are sorted and merged at every size, never broadcast.
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "x", "y").mapInArrow(checked, f"a {id_type}, b {id_type}")
 
 
 def _of_members(sketch: DataFrame, members: DataFrame) -> DataFrame:
@@ -248,7 +249,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int
     members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = written(members.join(shared, "bucket"), "buckets")
-    slots = written(distinct.select("doc_id", "slots").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "slots")
+    slots = written(distinct.select("doc_id", "slots", "bands").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "slots")
     alike = _may_be_similar("_slots", "slots", bands * band_slots, similarity)
     sets = written(_of_members(sketch, buckets.select("doc_id").distinct()), "multisets")
 
@@ -268,10 +269,12 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int
     placed = placed.join(slots, "doc_id").join(cores, "doc_id")
     apart = placed.where("class <> main").select(
         F.col("bucket").alias("_bucket"), F.col("doc_id").alias("a"), F.col("class").alias("_class"), F.col("slots").alias("_slots"),
-        F.col("n").alias("_n"), F.col("core").alias("_core"))
+        F.col("bands").alias("_bands"), F.col("n").alias("_n"), F.col("core").alias("_core"))
     shared = F.least("core", "_core")
     reachable = shared >= similarity * (F.col("n") + F.col("_n") - shared)
-    pairs = apart.join(placed, (F.col("bucket") == F.col("_bucket")) & (F.col("class") != F.col("_class")) & reachable & alike).select(
+    # Two texts may meet in many buckets; the first one that they share brings the pair.
+    first = F.get(F.array_intersect("bands", "_bands"), 0) == F.col("_bucket")
+    pairs = apart.join(placed, (F.col("bucket") == F.col("_bucket")) & (F.col("class") != F.col("_class")) & reachable & alike & first).select(
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     late = written(_similar(pairs, sets, similarity), "late-links")
     if not late.isEmpty():
