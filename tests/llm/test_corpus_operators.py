@@ -209,3 +209,24 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == {"LICENSE": ("Apache-2.0", "LICENSE"), "a/b/COPYING.txt": ("MIT", "a/b/COPYING.txt"), "a/b/c/x.py": ("MIT", "a/b/COPYING.txt"),
                    "a/y.py": ("Apache-2.0", "LICENSE"), "a/b/z.py": ("CC-BY-NC-4.0", "a/b/z.py")}
     assert licenses.scan(spark.createDataFrame([], "path string, text string")).collect() == []
+
+
+def test_edited_copies_around_the_threshold_lose_no_link(spark):
+    """Made-up copies of one text with many edits: most pairs are just too different, and every link still counts."""
+    draw = random.Random(7)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(150):
+        words = list(base)
+        for at in draw.sample(range(0, 120, 6), draw.choice([1, 2, 3, 4])):
+            words[at] = f"e{draw.randrange(12)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for t in texts]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if root[a] != root[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = neardup.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(root))

@@ -19,7 +19,8 @@ that still belong to another class are compared with all of it, so that no
 link is lost, while the copies in a large group need one comparison each.
 Multisets are fetched only for pairs whose signatures agree nearly as often as
 similar texts do, and that can reach the threshold at all: a shingle that only one
-text has is shared with no other, which bounds the similarity of edited copies closely.
+text has is shared with no other, and of the rest two texts share at most the smaller number in each
+range of hashes, which bounds the similarity of edited copies closely.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ SCREEN_DEVIATIONS = 4
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 4 << 20
 _MEMBER_BITS = 1 << 23
+_RANGES = 64
+_RANGE_SHIFT = 26
 
 
 def bag_signatures(elements: np.ndarray, weights: np.ndarray, texts: np.ndarray, n_texts: int, slots: int) -> np.ndarray:
@@ -216,8 +219,11 @@ def _of_members(sketch: DataFrame, members: DataFrame) -> DataFrame:
     return found.join(members, "doc_id", "left_semi")
 
 
-def _core_sizes(sets: DataFrame) -> DataFrame:
-    """``doc_id, n, core``: the occurrences in each multiset, and those that another multiset has as well."""
+def _cores(sets: DataFrame) -> DataFrame:
+    """``doc_id, n, core``: the occurrences in each multiset, and how many of them another multiset has as well.
+
+    ``core`` counts them by ranges of their hashes. Two texts share at most the smaller count of each range.
+    """
     id_type = sets.schema["doc_id"].dataType.simpleString()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,11 +234,21 @@ def _core_sizes(sets: DataFrame) -> DataFrame:
                 rows = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
                 yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(marks))], ["doc_id", "mark"])
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cores = []
+            for marks, lone in zip(batch["shingles"], batch["lone"], strict=True):
+                lone = lone.values.to_numpy().view(np.uint32) if lone.is_valid else np.zeros(0, np.uint32)
+                ranges = [np.bincount(m >> _RANGE_SHIFT, minlength=_RANGES) for m in (np.frombuffer(marks.as_buffer(), "<u4"), lone)]
+                cores.append((ranges[0] - ranges[1]).astype(np.int32))
+            n = pa.array([len(x.as_buffer()) // 4 for x in batch["shingles"]], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], n, pa.array(cores, pa.list_(pa.int32()))], ["doc_id", "n", "core"])
+
     marks = sets.select("doc_id", "shingles").mapInArrow(listed, f"doc_id {id_type}, mark int")
     lone = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
-    lone = lone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("lone"))
-    n = F.length("shingles") / 4
-    return sets.join(lone, "doc_id", "left").select("doc_id", n.alias("n"), (n - F.coalesce("lone", F.lit(0))).alias("core"))
+    lone = lone.groupBy("doc_id").agg(F.collect_list("mark").alias("lone"))
+    return sets.join(lone, "doc_id", "left").select("doc_id", "shingles", "lone").mapInArrow(
+        counted, f"doc_id {id_type}, n long, core array<int>")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS,
@@ -265,16 +281,16 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int
     split = placed.groupBy("bucket").agg(F.mode("class").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
     placed = placed.join(split.where("low < high").select("bucket", "main"), "bucket")
     placed = written(placed, "split-buckets")
-    cores = written(_core_sizes(sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")), "cores")
+    cores = written(_cores(sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")), "cores")
     placed = placed.join(slots, "doc_id").join(cores, "doc_id")
     apart = placed.where("class <> main").select(
         F.col("bucket").alias("_bucket"), F.col("doc_id").alias("a"), F.col("class").alias("_class"), F.col("slots").alias("_slots"),
         F.col("bands").alias("_bands"), F.col("n").alias("_n"), F.col("core").alias("_core"))
-    shared = F.least("core", "_core")
+    shared = F.aggregate(F.zip_with("core", "_core", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     reachable = shared >= similarity * (F.col("n") + F.col("_n") - shared)
     # Two texts may meet in many buckets; the first one that they share brings the pair.
     first = F.get(F.array_intersect("bands", "_bands"), 0) == F.col("_bucket")
-    pairs = apart.join(placed, (F.col("bucket") == F.col("_bucket")) & (F.col("class") != F.col("_class")) & reachable & alike & first).select(
+    pairs = apart.join(placed, (F.col("bucket") == F.col("_bucket")) & (F.col("class") != F.col("_class")) & alike & first & reachable).select(
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     late = written(_similar(pairs, sets, similarity), "late-links")
     if not late.isEmpty():
