@@ -70,9 +70,10 @@ def predict(rows: DataFrame, counts: DataFrame, const: DataFrame) -> DataFrame:
         F.collect_list("score").alias("_all"))
     conf = F.exp(-F.log(F.aggregate("_all", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("_top")))))
     best = best.select("_fk", "predicted_kdkab", conf.alias("confidence"))
-    fallback = const.orderBy(F.col("n_k").desc(), F.col("k")).select("k").first()[0]
+    fallback = const.orderBy(F.col("n_k").desc(), F.col("k")).select("k").first()
+    fallback = F.lit(fallback["k"] if fallback else None).cast("string")  # no district is large enough to learn from
     out = tuples.join(best, "_fk", "left").select(
-        *FEATURES, F.coalesce("predicted_kdkab", F.lit(fallback)).alias("predicted_kdkab"),
+        *FEATURES, F.coalesce("predicted_kdkab", fallback).alias("predicted_kdkab"),
         F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
     return out
 

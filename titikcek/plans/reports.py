@@ -384,7 +384,10 @@ GROUP BY ALL"""
 
 
 def nearest_village_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For checkable points inside no feature: the nearest feature and the planar distance to it."""
+    """For checkable points inside no feature: the nearest feature and the planar distance to it.
+
+    Both are null where no feature has an id.
+    """
     from titikcek.operators.spatial import nearest_feature
     from titikcek.session import shared_dir
 
@@ -397,7 +400,7 @@ def nearest_village_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     outside = pts.join(inside, "_row", "left_anti")
     named = all_features.where(F.col("idsls").isNotNull())
     near = nearest_feature(outside.select("_row", "lon", "lat"), named, "_row")
-    return outside.join(near, "_row").select("idsbr", "nearest_idsls", "distance_deg")
+    return outside.join(near, "_row", "left").select("idsbr", "nearest_idsls", "distance_deg")
 
 
 NEAREST_VILLAGE_DISTANCE_SQL = "WITH " + _POINTS_SQL + "," + CONTAINMENT_SQL + """,
