@@ -147,6 +147,15 @@ def test_boilerplate_is_relative_to_the_host(spark, empty):
     assert boilerplate.drop_boilerplate(empty).collect() == []
 
 
+def test_copies_of_a_page_count_once(spark):
+    """Made-up pages: 40 copies of one text among 60 others that share a menu."""
+    rows = [(i, "first passage\nsecond passage" + " \n" * (i % 2), "big") for i in range(40)] + [(i, f"own {i}\nMenu", "big") for i in range(40, 100)]
+    got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: f"own {i}" if i >= 40 else text for i, text, _ in rows}
+    few = [(i, "Menu", "small") for i in range(50)] + [(50 + i, f"Menu\nown {i}", "small") for i in range(3)]
+    assert boilerplate.boilerplate_lines(spark.createDataFrame(few, "doc_id long, text string, source string")).collect() == []
+
+
 def test_quality_of_held_out_documents(spark, data_root, empty):
     folder = os.path.join(data_root, "sf0.01")
     found = quality.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()

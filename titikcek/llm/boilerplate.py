@@ -3,7 +3,8 @@
 A line that stands on a large share of a host's pages is boilerplate: a menu,
 a notice, a footer. For each host, the pages that contain a line are divided
 by all pages of the host, and lines above a ratio are dropped from all its
-pages. The table of dropped lines stays small by construction: a host has at
+pages. Copies of a page count as one, since a page that is copied often is not
+made of boilerplate. The table of dropped lines stays small by construction: a host has at
 most (lines of a page / ratio) of them. Everything runs as Spark expressions.
 """
 
@@ -29,13 +30,15 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATI
     """``host, lines``: keys of the lines that exceed the ratio, one row for each host that has any.
 
     Lines are compared without surrounding spaces; blank lines never count. A
-    page counts once for a line, however often it has it. Pages without a
-    host form a host of their own.
+    page counts once for a line, however often it has it, and pages of a host
+    that have the same lines count as one page. Pages without a host form a
+    host of their own.
     """
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.trim(x) != "")
-    pages = docs.select(F.col(host).alias("host"), F.array_distinct(F.transform(lines, _line_key)).alias("lines"))
-    totals = docs.groupBy(F.col(host).alias("_host")).agg(F.count(F.lit(1)).alias("pages"))
-    counted = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    pages = docs.select(F.col(host).alias("host"), F.transform(lines, _line_key).alias("lines"))
+    pages = pages.withColumn("copy", F.xxhash64("lines")).dropDuplicates(["host", "copy"])
+    totals = pages.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("pages"))
+    counted = pages.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
     common = counted.where(F.col("n") >= min_pages).join(totals, F.col("host").eqNullSafe(F.col("_host")))
     return common.where(F.col("n") / F.col("pages") >= ratio).groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
