@@ -9,7 +9,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from titikcek.llm import (
@@ -132,12 +134,26 @@ def test_leaks_survive_replaced_words(spark, empty):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     for block_words in (1 << 20, 20):
         got = {(r.doc_id, r.item_id): (r.first_word, r.n_same) for r in decontamination.find_leaks(docs, benchmark, block_words=block_words).collect()}
-        assert {k: v for k, v in got.items() if k[1] != 2} == {(0, 0): (80, 30), (1, 1): (45, 19)} and (2, 2) in got
+        assert {k: v for k, v in got.items() if k[1] != 2} == {(0, 0): (80, 30), (1, 1): (40, 26)} and (2, 2) in got
     kept = decontamination.drop_leaking(docs, benchmark.where("item_id < 2"))
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == [] == decontamination.find_leaks(empty, benchmark).collect()
 
 
+def test_leaks_are_found_wherever_words_are_replaced():
+    """Made-up items of every length, with a fifth of their words replaced at random or evenly spaced places."""
+    rng = random.Random(11)
+    for n in [*range(1, 17), 20, 25, 30, 59]:
+        item = [f"i{n}x{k}" for k in range(n)]
+        block = decontamination._block([Row(item_id=1, text=" ".join(item))], decontamination.MASKS)
+        for gone in [range(4, n, 5), *(rng.sample(range(n), n // 5) for _ in range(60))]:
+            text = " ".join(["before", *("other" if k in gone else w for k, w in enumerate(item)), "after"])
+            assert decontamination._leaks(pa.array([text]), block, 13, 0.8) == [(0, 0, 1, n, n - len(gone))]
+        gone = rng.sample(range(n), n // 5 + 1)
+        text = " ".join("other" if k in gone else w for k, w in enumerate(item))
+        assert n > 15 or decontamination._leaks(pa.array([text]), block, 13, 0.8) == []
+
+
 def test_boilerplate_is_relative_to_the_host(spark, empty):
     rows = [(i, f"own {i}\n Menu \n\nrare" if i % 10 == 0 else f"own {i}\nMenu\n\nlast", "big") for i in range(60)]
     rows += [(100 + i, "Menu\nown", None) for i in range(3)] + [(200, None, "big"), (201, "", "none")]

@@ -4,8 +4,9 @@ A seed is a mask over a window of words that looks only at some positions and ig
 others, so it still hits where a copied passage had words replaced. Every
 document window is hashed under each mask and looked up among the benchmark's
 hashes. Around each hit, the document and the benchmark item are laid side by
-side and compared word by word: the stretch that agrees best counts as a leak if
-it is long enough and at least four fifths of its words agree.
+side and compared word by word: the longest stretch of which at least four fifths
+agree counts as a leak if enough words agree. No such stretch goes without a hit:
+items of few words have seeds for every choice of replaced words that the others miss.
 
 The benchmark is a stated query set. It goes to the tasks in blocks of
 bounded size, each with one pass over the documents, so its size is not limited.
@@ -16,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,9 @@ from pyspark.sql import types as T
 from titikcek.llm.hashing import mix, slices, word_hashes
 from titikcek.session import read_table
 
-#: Word positions that each seed looks at. Every four replaced words in twenty leave a hit almost surely.
+#: Word positions that each seed looks at. One of them hits wherever 13 or more words agree in a stretch with at most a fifth replaced.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 5, 7, 8), (0, 3, 4, 8, 10))
-#: Words that must agree in a leak; an item with fewer words must agree as a whole.
+#: Words that must agree in a leak; of a short item, the share below is enough.
 LEAST_WORDS = 13
 #: Share of words that must agree.
 SIMILARITY = 0.8
@@ -62,18 +65,30 @@ def _seeds(words: np.ndarray, starts: np.ndarray, mask: tuple[int, ...]) -> tupl
     return mix(total), at
 
 
+def _needed(n_words: int, least: int, similarity: float) -> int:
+    """Words of an item that must agree."""
+    return min(least, ceil(round(similarity * n_words, 6)))
+
+
+def _short_seeds(n_words: int) -> list[tuple[int, tuple[int, ...]]]:
+    """First word and mask of further seeds for items of a length: the words that agree, wherever ``MASKS`` miss a leak."""
+    found = []
+    for same in combinations(range(n_words), _needed(n_words, LEAST_WORDS, SIMILARITY)):
+        if not any({first + k for k in mask} <= set(same) for mask in MASKS for first in same):
+            found.append((same[0], tuple(k - same[0] for k in same)))
+    return found
+
+
 def _block(rows: list, masks: tuple[tuple[int, ...], ...]) -> _Block:
     words, starts = word_hashes(pa.array([r.text for r in rows], pa.string()), fold_case=True)
     lengths = np.diff(starts)
-    short = sorted({int(n) for n in lengths if 0 < n <= max(m[-1] for m in masks)})
-    masks = (*masks, *(tuple(range(n)) for n in short))
-    found = []
-    for mask in masks:
-        hashes, at = _seeds(words, starts, mask)
-        if len(mask) == mask[-1] + 1 and mask[-1] + 1 in short and mask not in MASKS:  # items of just this length
-            whole = lengths[np.searchsorted(starts, at, "right") - 1] == len(mask)
-            hashes, at = hashes[whole], at[whole]
-        found.append((hashes, at))
+    found = [_seeds(words, starts, mask) for mask in masks]
+    for n in np.unique(lengths[(lengths > 0) & (lengths * SIMILARITY < LEAST_WORDS)]).tolist():
+        for first, mask in _short_seeds(n):
+            hashes, at = _seeds(words, starts, mask)
+            own = np.isin(at, starts[:-1][lengths == n] + first)
+            found.append((hashes[own], at[own]))
+            masks = masks if mask in masks else (*masks, mask)
     hashes, places = (np.concatenate(c) for c in zip(*found, strict=True))
     order = np.argsort(hashes, kind="stable")
     table = np.zeros(1 << _FILTER_BITS, bool)
@@ -81,12 +96,17 @@ def _block(rows: list, masks: tuple[tuple[int, ...], ...]) -> _Block:
     return _Block(np.array([r.item_id for r in rows], np.int64), words, starts, masks, hashes[order], places[order], np.packbits(table))
 
 
-def _best_stretch(agree: np.ndarray, similarity: float) -> tuple[int, int]:
-    """The stretch with the best score, where agreeing words count for it and others against it, so that the share holds."""
-    sums = np.concatenate([[0.0], np.cumsum(np.where(agree, 1 - similarity, -similarity))])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    return int(np.argmin(sums[:end + 1])), end
+def _longest_stretch(agree: np.ndarray, needed: int, similarity: float) -> tuple[int, int]:
+    """The longest stretch with enough agreeing words and a large enough share of them; an empty one if there is none."""
+    if agree.sum() >= max(needed, round(similarity * len(agree), 6)):
+        return 0, len(agree)
+    # Agreeing words count for a stretch and others against it, so that the share holds where the sum does not fall.
+    sums = np.round(np.concatenate([[0.0], np.cumsum(np.where(agree, 1 - similarity, -similarity))]), 6)
+    first = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    same = np.concatenate([[0], np.cumsum(agree)])
+    lengths = np.where(same - same[first] >= needed, np.arange(len(sums)) - first, 0)
+    end = int(np.argmax(lengths))
+    return end - int(lengths[end]), end
 
 
 def _leaks(texts: pa.Array, block: _Block, least: int, similarity: float) -> list[tuple[int, int, int, int, int]]:
@@ -113,9 +133,9 @@ def _leaks(texts: pa.Array, block: _Block, least: int, similarity: float) -> lis
             own = block.words[block.starts[i]:block.starts[i + 1]]
             first, last = max(s, int(starts[t])), min(s + len(own), int(starts[t + 1]))
             agree = words[first:last] == own[first - s:last - s]
-            low, high = _best_stretch(agree, similarity)
+            low, high = _longest_stretch(agree, _needed(len(own), least, similarity), similarity)
             same = int(agree[low:high].sum())
-            if same >= min(least, len(own)) and same > best.get((t + a, i), (0, 0, 0))[2]:
+            if same > best.get((t + a, i), (0, 0, 0))[2]:
                 best[t + a, i] = (first + low - int(starts[t]), high - low, same)
     return [(t, i, *found) for (t, i), found in sorted(best.items())]
 
@@ -132,7 +152,7 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[_Block]:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS, similarity: float = SIMILARITY,
                block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id, item_id, first_word, n_words, n_same``: the best stretch of each benchmark item in each document.
+    """``doc_id, item_id, first_word, n_words, n_same``: the longest stretch of each benchmark item in each document.
 
     Case is ignored. Documents that hold no item do not appear; blank texts
     and items never match. An item with several texts counts once for each.
