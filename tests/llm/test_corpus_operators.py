@@ -236,6 +236,26 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert licenses.scan(spark.createDataFrame([], "path string, text string")).collect() == []
 
 
+def test_usual_licence_notices_are_known(spark):
+    """Usual headers, titles, tags and full texts, among made-up files that share ordinary words."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+    texts = {
+        "Apache-2.0": [apache.split("\n")[0], "# " + apache.replace("\n", "\n# ") + "\nimport os", "# This file is Licensed under the Apache License, Version 2.0."],
+        "GPL-1.0-or-later": ["GNU GENERAL PUBLIC LICENSE"], "MIT": ["// SPDX-License-Identifier: MIT", "Released under the MIT License"],
+        "MIT OR Zlib": ["/* SPDX-License-Identifier: MIT OR Zlib */"], None: ["this file is code of the program", "the license of the driver"],
+        "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"]}
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC"):
+        texts[name] = [max((t for n, t in licenses.TEMPLATES if n == name), key=len)]
+    files = [(f"{name}/{k}", text) for name, own in texts.items() for k, text in enumerate(own)]
+    files += [(f"plain/{k}", f"this file is number {k}") for k in range(300)]
+    got = {r.path: r.licence for r in licenses.scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {path: None if path.startswith(("None", "plain")) else path.split("/")[0] for path, _ in files}
+
+
 def test_edited_copies_around_the_threshold_lose_no_link(spark):
     """Made-up copies of one text with many edits: most pairs are just too different, and every link still counts."""
     draw = random.Random(7)
