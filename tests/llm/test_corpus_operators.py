@@ -256,6 +256,13 @@ You may obtain a copy of the License at
     assert got == {path: None if path.startswith(("None", "plain")) else path.split("/")[0] for path, _ in files}
 
 
+def test_ordinary_words_do_not_hide_a_notice(spark):
+    """Made-up files that nearly all have the words around the notice."""
+    files = [(f"{k}.txt", f"here come some plain words {k}") for k in range(500)] + [("x.py", "# here come some plain words Released under the MIT License.")]
+    got = licenses.notices(spark.createDataFrame(files, "path string, text string")).collect()
+    assert [(r.path, r.licence) for r in got] == [("x.py", "MIT")] and got[0].similarity > 0.9
+
+
 def test_edited_copies_around_the_threshold_lose_no_link(spark):
     """Made-up copies of one text with many edits: most pairs are just too different, and every link still counts."""
     draw = random.Random(7)
