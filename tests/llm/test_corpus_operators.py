@@ -193,6 +193,13 @@ def test_language_model_counts_and_held_out_scores(docs, rows, empty):
     assert language_model.score_texts(empty, F.lit(True)).collect() == []
 
 
+def test_every_previous_word_is_a_context_of_its_own(spark):
+    """Made-up texts of two words, where the first one decides on the second."""
+    texts = [(i, f"first{i % 2000} second{i % 2000}") for i in range(10_000)]
+    got = language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(True)).collect()
+    assert len(got) == 10_000 and np.mean([r.score for r in got]) > -math.log10(2000) - 0.5
+
+
 def test_number_of_tables_follows_the_exact_distribution():
     drawn = language_model.sample_tables(np.full(20_000, 3), np.full(20_000, 0.5), 0.4, np.random.default_rng(2))
     odds = np.array([0.5 * 0.6 * 1.6, 0.25 * 3 * 0.6, 0.125])

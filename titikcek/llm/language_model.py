@@ -1,6 +1,6 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Every word is predicted from the class of the word before it. Each class is a
+Every word is predicted from the word before it. Each previous word is a
 restaurant of the Chinese-restaurant process whose customers are the words
 seen in that context; its tables order their dishes from one shared parent, the
 restaurant of single words, whose own tables draw from all words alike. How many
@@ -9,9 +9,9 @@ word in a restaurant at once, and predictive probabilities are averaged over sev
 
 The model is as large as the corpus, so no task holds it all. Texts are read in
 batches that list their distinct pairs of word and context. Pairs meet in buckets by word:
-a bucket has all contexts of its words, and learns of the others only the customers and tables of
-each restaurant, a bounded list that is summed between the passes. Probabilities then
-return to the batches that asked for them.
+a bucket has all contexts of its words. What it needs to know of the others are the customers and
+tables of each restaurant; between the passes, these are summed by context and return to the
+buckets that have the context. Probabilities then return to the batches that asked for them.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from titikcek.llm.hashing import slices, word_hashes
 from titikcek.llm.tables import written
 from titikcek.session import read_table
 
-CONTEXT_BITS = 8
 #: Discount and strength of the context restaurants, then of their parent.
 CONTEXT = (0.8, 1.0)
 PARENT = (0.6, 10.0)
@@ -48,13 +47,17 @@ _unpack = lambda data, kind: np.frombuffer(zstandard.decompress(data.as_buffer()
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of word (high bits) and context class (low bits) of all tokens, and the tokens before each text."""
+    """All tokens, where each text ends with a token of its own, and the tokens before each text."""
     words, counts = word_hashes(texts, fold_case=True)
     starts = counts + np.arange(len(counts))
     tokens = np.full(starts[-1], _END)
     tokens[np.arange(len(words)) + np.repeat(np.arange(len(texts)), np.diff(counts))] = words
-    before = np.concatenate([tokens[-1:], tokens[:-1]]) >> np.uint64(64 - CONTEXT_BITS)
-    return (tokens >> np.uint64(CONTEXT_BITS) << np.uint64(CONTEXT_BITS)) | before, starts
+    return tokens, starts
+
+
+def _ranges(hashes: np.ndarray, number: int) -> np.ndarray:
+    """Where each of some equal ranges of hashes begins in a sorted array, and its end."""
+    return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(number) >> np.uint64(32), np.arange(number + 1))
 
 
 def _log_partitions(discount: float) -> np.ndarray:
@@ -93,17 +96,25 @@ def sample_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, rn
     return tables
 
 
+def _merged(bucket: int, parts: list) -> dict:
+    """A bucket: all pairs of some words, merged from the batches."""
+    keys = [np.cumsum(_unpack(p["keys"], "<u8"), dtype=np.uint64) for p in parts]
+    words = np.concatenate(keys)
+    contexts, context = np.unique(np.concatenate([_unpack(p["contexts"], "<u8")[_unpack(p["context"], "<u4")] for p in parts]), return_inverse=True)
+    _, word = np.unique(words, return_inverse=True)
+    pairs, place = np.unique(word.astype(np.uint64) << np.uint64(32) | context.astype(np.uint64), return_inverse=True)
+    customers = np.bincount(place, np.concatenate([_unpack(p["counts"], "<u4") for p in parts]), len(pairs))
+    return {"bucket": bucket, "words": _pack(pairs >> np.uint64(32), "<u4"), "pairs": _pack(pairs & np.uint64(0xFFFFFFFF), "<u4"), "customers": _pack(customers, "<u8"),
+            "contexts": _pack(contexts, "<u8"), "place": _pack(np.diff(place, prepend=0), "<u4"), "batches": [p["batch"] for p in parts], "sizes": [len(k) for k in keys]}
+
+
 class _Bucket:
-    """All pairs of some words, merged from the batches."""
-
-    def __init__(self, parts: list) -> None:
-        self.keys = [np.cumsum(_unpack(p["keys"], "<u8"), dtype=np.uint64) for p in parts]
-        counts = np.concatenate([_unpack(p["counts"], "<u4") for p in parts])
-        merged, self.place = np.unique(np.concatenate(self.keys), return_inverse=True)
-        self.customers = np.bincount(self.place, counts, len(merged)).astype(np.int64)
-        self.context = (merged & np.uint64((1 << CONTEXT_BITS) - 1)).astype(np.int64)
-        words = merged >> np.uint64(CONTEXT_BITS)
-        self.word = np.cumsum(np.append(False, words[1:] != words[:-1]))
+    """The pairs of some words, with the word and the context of each by number."""
+
+    def __init__(self, row: dict) -> None:
+        self.customers = _unpack(row["customers"], "<u8").astype(np.int64)
+        self.context = _unpack(row["pairs"], "<u4").astype(np.int64)
+        self.word = _unpack(row["words"], "<u4").astype(np.int64)
         self.seen = np.bincount(self.word, self.customers)
 
     def samples(self, totals: dict, number: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,7 +126,7 @@ class _Bucket:
         for k in range(number + 1):
             ordered = np.bincount(self.word, tables)
             served = sample_tables(ordered.astype(np.int64), np.full(len(ordered), (strength1 + d1 * totals["parent_tables"]) / known), d1, rng)
-            parent = (ordered - d1 * served + (strength1 + d1 * totals["parent_tables"]) / known) / (strength1 + totals["tables"].sum())
+            parent = (ordered - d1 * served + (strength1 + d1 * totals["parent_tables"]) / known) / (strength1 + totals["all_tables"])
             if k:
                 yield tables, ordered, served, parent
             tables = sample_tables(self.customers, (strength + d * totals["tables"][self.context]) * parent[self.word], d, rng)
@@ -129,26 +140,59 @@ class _Bucket:
         return total / SAMPLES
 
 
-def _totals(buckets: DataFrame, before: dict | None) -> dict:
-    """Sum customers and tables of all restaurants; at first with one table for each word."""
-    contexts = 1 << CONTEXT_BITS
+_STATE = "bucket int, words binary, pairs binary, customers binary, contexts binary, place binary, batches array<long>, sizes array<long>"
+_SEATED = pa.schema([("range", pa.int32()), ("bucket", pa.int32()), ("contexts", pa.binary()), ("customers", pa.binary()), ("tables", pa.binary()),
+                     ("words", pa.int64()), ("parent_tables", pa.int64()), ("all_tables", pa.int64()), ("all_customers", pa.int64())])
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _restaurants(row: dict, sums: dict) -> dict:
+    """Totals of all restaurants together, and customers and tables of those that a bucket has."""
+    known = sorted(row["known"], key=lambda k: k["range"])
+    return sums | {name: np.concatenate([_unpack(k[name], "<u8") for k in known]).astype(np.float64) for name in ("customers", "tables")}
+
+
+def _totals(state: DataFrame, number: int, before: tuple[DataFrame, dict] | None) -> tuple[DataFrame, dict]:
+    """Customers and tables of the restaurants that each bucket has, and the sums over all; at first with one table for each word."""
+    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, parts in zip(batch["bucket"], batch["parts"], strict=True):
-                own = _Bucket(parts.values.to_pylist())
-                if before is None:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                own, contexts = _Bucket(row), _unpack(row["contexts"], "<u8")
+                if sums is None:
                     tables, served = np.minimum(own.customers, 1), np.minimum(own.seen, 1)
                 else:
-                    tables, _, served, _ = list(own.samples(before, 1, number.as_py()))[-1]
-                values = np.concatenate([np.bincount(own.context, own.customers, contexts), np.bincount(own.context, tables, contexts), [(own.seen > 0).sum(), served.sum()]])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values.astype(np.float64))], ["k", "value"])
+                    tables, _, served, _ = list(own.samples(_restaurants(row, sums), 1, row["bucket"]))[-1]
+                customers, seats = (np.bincount(own.context, v, len(contexts)) for v in (own.customers, tables))
+                cuts, every = _ranges(contexts, number), [int((own.seen > 0).sum()), int(served.sum()), int(tables.sum()), int(own.customers.sum())]
+                rows = []
+                for j in np.flatnonzero(np.diff(cuts)).tolist():
+                    part = slice(cuts[j], cuts[j + 1])
+                    rows.append(dict(zip(_SEATED.names, [j, row["bucket"], _pack(contexts[part], "<u8"), _pack(customers[part], "<u8"), _pack(seats[part], "<u8"), *every], strict=True)))
+                    every = [0] * 4
+                yield pa.RecordBatch.from_pylist(rows, _SEATED)
 
-    rows = buckets.mapInArrow(summed, "k int, value double").groupBy("k").agg(F.sum("value").alias("value")).collect()
-    values = np.zeros(2 * contexts + 2)
-    for r in rows:
-        values[r.k] = r.value
-    return {"customers": values[:contexts], "tables": values[contexts:-2], "words": values[-2], "parent_tables": values[-1]}
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for j, parts in zip(batch["range"], batch["parts"], strict=True):
+                parts = parts.as_py()
+                contexts = [_unpack(p["contexts"], "<u8") for p in parts]
+                _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+                customers, tables = (np.bincount(place, np.concatenate([_unpack(p[name], "<u8") for p in parts]))[place] for name in ("customers", "tables"))
+                ends = np.cumsum([len(c) for c in contexts])
+                for p, a, b in zip(parts, [0, *ends[:-1]], ends, strict=True):
+                    yield pa.RecordBatch.from_arrays([pa.array([p["bucket"]], pa.int32()), pa.array([j.as_py()], pa.int32()), pa.array([_pack(customers[a:b], "<u8")]),
+                                                      pa.array([_pack(tables[a:b], "<u8")])], ["bucket", "range", "customers", "tables"])
+
+    own, sums = state.drop("place", "batches", "sizes"), None
+    if before:
+        own, sums = own.join(before[0], "bucket"), before[1]
+    found = written(own.mapInArrow(
+        seated, "range int, bucket int, contexts binary, customers binary, tables binary, words long, parent_tables long, all_tables long, all_customers long"), "seating")
+    names = _SEATED.names[5:]
+    sums = {k: v or 0 for k, v in found.agg(*(F.sum(c).alias(c) for c in names)).first().asDict().items()}
+    known = found.groupBy("range").agg(F.collect_list(F.struct("bucket", "contexts", "customers", "tables")).alias("parts"))
+    known = known.mapInArrow(summed, "bucket int, range int, customers binary, tables binary")
+    return known.groupBy("bucket").agg(F.collect_list(F.struct("range", "customers", "tables")).alias("known")), sums
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -168,40 +212,55 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             for a, b in slices(batch["text"], _BATCH_BYTES):
                 part = batch.slice(a, b - a)
                 tokens, starts = _tokens(part["text"])
-                keys, place = np.unique(tokens, return_inverse=True)
+                words, word = np.unique(tokens, return_inverse=True)
+                word = word.astype(np.uint64)
+                pairs, place = np.unique(word << np.uint64(32) | np.roll(word, 1), return_inverse=True)  # the first text follows an end, as all do
+                keys, contexts = words[pairs >> np.uint64(32)], words[pairs & np.uint64(0xFFFFFFFF)]
                 learned = np.repeat(part["_training"].to_numpy(zero_copy_only=False), np.diff(starts))
                 counts = np.bincount(place, learned, len(keys))
-                cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+                cuts = _ranges(keys, buckets)
                 filled = np.flatnonzero(np.diff(cuts))
+                before = [np.unique(contexts[cuts[k]:cuts[k + 1]], return_inverse=True) for k in filled]
                 n, name = len(filled), part["doc_id"][0].as_py()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([name] * (n + 1), pa.int64()), pa.array([-1, *filled], pa.int32()),
                     pa.array([None, *(_pack(np.diff(keys[cuts[k]:cuts[k + 1]], prepend=np.uint64(0)), "<u8") for k in filled)], pa.binary()),
+                    pa.array([None, *(_pack(c, "<u8") for c, _ in before)], pa.binary()), pa.array([None, *(_pack(c, "<u4") for _, c in before)], pa.binary()),
                     pa.array([None, *(_pack(counts[cuts[k]:cuts[k + 1]], "<u4") for k in filled)], pa.binary()),
                     pa.array([part["doc_id"].to_numpy().astype("<i8").tobytes()] + [None] * n, pa.binary()),
                     pa.array([starts.astype("<i8").tobytes()] + [None] * n, pa.binary()),
-                    pa.array([_pack(place, "<u4")] + [None] * n, pa.binary())], ["batch", "bucket", "keys", "counts", "docs", "starts", "place"])
+                    pa.array([_pack(place, "<u4")] + [None] * n, pa.binary())], ["batch", "bucket", "keys", "contexts", "context", "counts", "docs", "starts", "place"])
 
-    listed = written(docs.mapInArrow(read, "batch long, bucket int, keys binary, counts binary, docs binary, starts binary, place binary"), "tokens")
-    state = written(listed.where("bucket >= 0").groupBy("bucket").agg(F.collect_list(F.struct("batch", "keys", "counts")).alias("parts")), "restaurants")
+    listed = written(docs.mapInArrow(read, "batch long, bucket int, keys binary, contexts binary, context binary, counts binary, docs binary, starts binary, place binary"), "tokens")
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, parts in zip(batch["bucket"], batch["parts"], strict=True):
+                yield pa.RecordBatch.from_pylist([_merged(number.as_py(), parts.as_py())], schema)
+
+    schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("words", "pairs", "customers", "contexts", "place")),
+                        ("batches", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))])
+    state = listed.where("bucket >= 0").groupBy("bucket").agg(F.collect_list(F.struct("batch", "keys", "contexts", "context", "counts")).alias("parts"))
+    state = written(state.mapInArrow(merged, _STATE), "restaurants")
     totals = None
     for _ in range(PASSES + 1):
-        totals = _totals(state, totals)
+        totals = _totals(state, buckets, totals)
+    known, totals = totals
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, parts in zip(batch["bucket"], batch["parts"], strict=True):
-                parts = parts.values.to_pylist()
-                own = _Bucket(parts)
-                scores, seen = np.log10(own.probabilities(totals, number.as_py()))[own.place], own.seen[own.word][own.place]
-                cuts = np.cumsum([0, *map(len, own.keys)])
-                for p, a, b in zip(parts, cuts[:-1], cuts[1:], strict=True):
-                    yield pa.RecordBatch.from_arrays([pa.array([p["batch"]]), pa.array([number.as_py()], pa.int32()),
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                own, place = _Bucket(row), np.cumsum(_unpack(row["place"], "<u4"), dtype=np.uint32)
+                scores, seen = np.log10(own.probabilities(_restaurants(row, totals), row["bucket"]))[place], own.seen[own.word][place]
+                cuts = np.cumsum([0, *row["sizes"]])
+                for name, a, b in zip(row["batches"], cuts[:-1], cuts[1:], strict=True):
+                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([row["bucket"]], pa.int32()),
                                                       pa.array([scores[a:b].astype("<f4").tobytes()]), pa.array([_pack(seen[a:b], "<u8")])], ["batch", "bucket", "scores", "seen"])
 
-    answers = state.mapInArrow(answered, "batch long, bucket int, scores binary, seen binary")
+    answers = state.join(known, "bucket").mapInArrow(answered, "batch long, bucket int, scores binary, seen binary")
     answers = answers.groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("bucket", "scores", "seen"))).alias("answers"))
-    n_training = int(totals["customers"].sum())
+    n_training = totals["all_customers"]
     smallest = n_training + BASE_COUNT * (totals["words"] + 1)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
