@@ -1,17 +1,16 @@
 """Substring dedup: cut every byte that a long string of an earlier document covers.
 
-This is a depth-limited radix sort of suffixes: positions are told apart by passes over
-ever longer digits, up to the threshold length, and only groups that are still equal
-go on to the next pass. What is equal after the last pass is a repeated string.
+Windows of the threshold length are matched by 64-bit hashes of their bytes; windows with
+equal hashes are repeated strings.
 
-To keep the first pass small, the windows of threshold length share anchors: the
+To keep the first pass small, the windows share anchors: the
 short string with the least hash inside a window. Equal windows have equal
 anchors, and neighbouring windows mostly the same one, so a run of windows
-sorts as one suffix:
+is matched as one:
 
-1. by the anchor, then by the bytes of the whole run. A run that an earlier document has as a
+1. by the anchor, then by the hash of the whole run. A run that an earlier document has as a
    whole is settled; a run whose anchor no other run has is unique;
-2. runs that share an anchor but differ are opened, and their windows sorted by all bytes.
+2. runs that share an anchor but differ are opened, and their windows matched one by one.
 
 Positions travel as packed arrays, in buckets by hash. Each task first settles
 what it can by itself and sends a string only for the earliest document that has it, so
