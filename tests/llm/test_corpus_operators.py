@@ -234,6 +234,15 @@ def test_repeated_paragraphs(spark, empty):
     assert paragraphs.repeated_paragraphs(empty).collect() == []
 
 
+def test_wrapped_paragraphs_are_compared_as_a_whole(spark):
+    """A made-up passage on one line, and again in lines of seven words after a title."""
+    words = prose(random.Random(6), 63).split(" ")
+    wrapped = "\n".join(" ".join(words[k:k + 7]) for k in range(0, 63, 7))
+    texts = [(0, " ".join(words)), (1, f"title\n\n{wrapped}\n\nend")]
+    got = paragraphs.repeated_paragraphs(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.removed) for r in got) == [(0, 0, False), (1, 2, True)]
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("LICENSE", "Licensed under the Apache License, Version 2.0."), ("a/b/COPYING.txt", "Notes\nReleased under the MIT License."),
              ("a/b/c/x.py", "code"), ("a/y.py", None), ("a/b/z.py", "# Licensed under CC BY-NC 4.0."), (None, "code")]

@@ -1,6 +1,7 @@
 """Paragraph dedup: find passages that repeat across documents, exactly or nearly.
 
-Every line of a text is a paragraph. Paragraphs of enough words get MinHash signatures of
+Every long line of a text is a paragraph, and so are short lines that follow each other
+without a blank line, as in hard-wrapped text. Paragraphs of enough words get MinHash signatures of
 their five-word shingles, in more bands of fewer slots than documents do, so
 that recall is high; colliding paragraphs are verified by their exact Jaccard
 similarity, and verified links are followed to components. One paragraph
@@ -10,31 +11,57 @@ be removed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from titikcek.llm.neardup import SIMILARITY, duplicate_classes
 from titikcek.llm.tables import written
 from titikcek.session import read_table
 
-#: Words from which on a paragraph is a passage; shorter lines are left to line dedup.
+#: Words from which on a paragraph is a passage; shorter ones are left to line dedup.
 LEAST_WORDS = 20
 #: With these, a pair at the threshold is missed once in 500 times.
 BANDS = 12
 BAND_SLOTS = 4
 
 
+def _paragraphs(text: str, least_words: int) -> Iterator[tuple[int, str]]:
+    """Number of the first line and text of every paragraph of enough words."""
+    short, n_words = [], 0
+    for number, line in enumerate([*text.split("\n"), ""]):
+        own = len(line.encode().split())  # bytes are split at ASCII spaces only, as in all word counts here
+        if 0 < own < least_words:
+            short.append(line)
+            n_words += own
+            continue
+        if n_words >= least_words:
+            yield number - len(short), "\n".join(short)
+        short, n_words = [], 0
+        if own and own >= least_words:
+            yield number, line
+
+
 def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` (document and number of the line, from 0) and ``text`` of every paragraph of enough words."""
-    lines = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    words = F.size(F.split(F.trim("text"), r"[ \t\x0B\f\r]+"))
-    return lines.where(words >= least_words).select(F.struct("doc", "paragraph").alias("doc_id"), "text")
+    """``doc_id`` (document and number of the first line, from 0) and ``text`` of every paragraph of enough words."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(k, *p) for k, text in enumerate(batch["text"].to_pylist()) for p in _paragraphs(text or "", least_words)]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"].take(pa.array([k for k, _, _ in rows], pa.int64())), pa.array([n for _, n, _ in rows], pa.int32()),
+                pa.array([text for _, _, text in rows], pa.string())], ["doc", "paragraph", "text"])
+
+    schema = T.StructType().add("doc", docs.schema["doc_id"].dataType).add("paragraph", T.IntegerType()).add("text", T.StringType())
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(found, schema).select(F.struct("doc", "paragraph").alias("doc_id"), "text")
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, paragraph, first_doc_id, first_paragraph, removed`` for every paragraph that has a near copy.
 
-    Paragraphs are numbered from 0 within their document. ``removed`` is false
+    A paragraph has the number of its first line, from 0. ``removed`` is false
     for the paragraph that stays. Paragraphs without a near copy, blank texts
     and rows without a ``doc_id`` do not appear.
     """
