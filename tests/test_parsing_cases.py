@@ -10,7 +10,7 @@ from titikcek.functions.coords import parse_coord, parse_coord_lenient, parse_co
 from titikcek.operators.graph import connected_components
 from titikcek.schema import REGISTER_COLUMNS, SUBMISSION_SCHEMA
 from titikcek.sinks.districts import convert_register_by_district
-from titikcek.sources.dumps import extract_register_with_source, parse_records
+from titikcek.sources.dumps import extract_register, extract_register_with_source, parse_records
 from titikcek.streaming import submissions as SS
 
 
@@ -40,6 +40,14 @@ def test_nested_keys_never_change_a_value(spark):
     assert [r[0] for r in got] == ["1", "1", "1.0"]
 
 
+def test_numbers_beside_deep_objects_keep_their_digits(spark):
+    nested = '{"skor_kalo":1.0,"x":' * 10 + '{"skor_kalo":1.0}' + "}" * 10
+    bodies = [f'{{"skor_kalo":1,"meta":{nested}}}', f'{{"meta":{nested},"skor_kalo":"1"}}', f'{{"meta":{nested},"more":[{nested}],"skor_kalo":1.00}}']
+    dump = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in parse_records(dump).select("record.skor_kalo").collect()] == ["1", "1", "1.00"]
+    assert [r.skor_kalo for r in extract_register(dump).collect()] == ["1", "1", "1.00"]
+
+
 def test_delivery_values_match_the_json_module(spark, sf001):
     """Every field of every well-formed line has its JSON text; numbers keep their literal."""
     dump = spark.read.parquet(f"{sf001}/biz_dump.parquet")

@@ -28,7 +28,7 @@ LEAST_AREA = 1e-12
 
 _BLOCK = 1 << 20
 # All edges of an area in one list of numbers: part, x1, y1, x2, y2 of the first edge, then of the next.
-_EDGE_NUMBERS = """flatten(flatten(transform(part_edges, (part, i) -> transform(part, e ->
+EDGE_NUMBERS = """flatten(flatten(transform(part_edges, (part, i) -> transform(part, e ->
     array(cast(i as double), e.x1, e.y1, e.x2, e.y2)))))"""
 
 
@@ -106,7 +106,7 @@ def area_pairs(areas: DataFrame, group: str | None = None, cell_deg: float = DEF
                  & (F.col("x.key") < F.col("y.key")) & (F.col("x._cx") == corner[0]) & (F.col("x._cy") == corner[1])
                  & (F.col("x.min_lon") <= F.col("y.max_lon")) & (F.col("y.min_lon") <= F.col("x.max_lon"))
                  & (F.col("x.min_lat") <= F.col("y.max_lat")) & (F.col("y.min_lat") <= F.col("x.max_lat")))
-    edges = usable.select("key", F.expr(_EDGE_NUMBERS).alias("edges"))
+    edges = usable.select("key", F.expr(EDGE_NUMBERS).alias("edges"))
     pairs = met.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
     pairs = pairs.join(edges.toDF("a", "ea"), "a").join(edges.toDF("b", "eb"), "b").select("a", "b", "ea", "eb")
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titikcek.functions.text import WHITESPACE_CLASS
 from titikcek.operators import borders
+from titikcek.operators.dissolve import dissolve
 from titikcek.operators.graph import connected_components
 from titikcek.plans.pipeline import boundaries
+from titikcek.sinks.geojson import write_areas
+from titikcek.sinks.tables import stage
 from titikcek.sources import boundaries as B
 
+#: Characters of an area's id that name the village, subdistrict and district it lies in.
+OUTLINE_LEVELS = {"desa": 10, "kec": 7, "kab": 4}
 _NAMES = ["nmprov", "nmkab", "nmkec", "nmdesa"]
 
 
@@ -67,3 +74,19 @@ def district_contiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = connected_components(links, "a", "b")
     return keyed.join(pieces, F.col("key") == F.col("node"), "left").groupBy("kdkab").agg(
         F.count(F.lit(1)).alias("feature_count"), F.count_distinct(F.coalesce("component", "key")).alias("piece_count"))
+
+
+def dissolve_file(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """One outline for each village, subdistrict and district of a GeoJSON boundary file.
+
+    Returns ``level`` (``desa``, ``kec`` or ``kab``), ``code`` and the measures and geometry of the outline, and writes the outlines
+    of each level as a FeatureCollection below ``out_dir``. Features without id or geometry are left out.
+    """
+    areas = B.with_geometry(B.read_boundary_file(spark, path, ["idsls"]).where("idsls IS NOT NULL AND geometry IS NOT NULL")).select(F.col("idsls").alias("code"), "part_edges")
+    found = []
+    for level, length in OUTLINE_LEVELS.items():
+        outlines = stage(spark, dissolve(areas, F.substring("code", 1, length)), f"{out_dir}/{level}").select(F.lit(level).alias("level"), "*")
+        write_areas(outlines, f"{out_dir}/geojson/{level}", level)
+        areas = B.with_geometry(outlines)
+        found.append(outlines)
+    return reduce(DataFrame.unionByName, found)

@@ -35,8 +35,7 @@ def feature_lines(df: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFram
     return df.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def write_feature_collection(df: DataFrame, path: str, name: str, lon: str = "lon", lat: str = "lat") -> None:
-    """Write ``df`` as FeatureCollection files named ``name`` (one per partition) under ``path``."""
+def _write_lines(lines: DataFrame, path: str, name: str) -> None:
     header = _header(name)
 
     def wrap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,11 +51,25 @@ def write_feature_collection(df: DataFrame, path: str, name: str, lon: str = "lo
             yield pd.DataFrame({"value": out})
         yield pd.DataFrame({"value": ["]", "}"]})
 
-    lines = feature_lines(df, lon, lat)
     wrapped = lines.mapInPandas(wrap, T.StructType([T.StructField("value", T.StringType())]))
     wrapped.write.mode("overwrite").text(path)
 
 
+def write_feature_collection(df: DataFrame, path: str, name: str, lon: str = "lon", lat: str = "lat") -> None:
+    """Write ``df`` as FeatureCollection files named ``name`` (one per partition) under ``path``."""
+    _write_lines(feature_lines(df, lon, lat), path, name)
+
+
+def write_areas(df: DataFrame, path: str, name: str, geometry: str = "geometry") -> None:
+    """Write ``df`` as one FeatureCollection file under ``path``; ``geometry`` has GeoJSON text, all other columns are properties.
+
+    One task writes the file, a row at a time, so its size is no matter of memory.
+    """
+    properties = F.to_json(F.struct(*(c for c in df.columns if c != geometry)), {"ignoreNullFields": "false"})
+    feature = F.concat(F.lit('{"type":"Feature","properties":'), properties, F.lit(',"geometry":'), F.coalesce(F.col(geometry), F.lit("null")), F.lit("}"))
+    _write_lines(df.select(feature.alias("value")).repartition(1), path, name)
+
+
 def read_feature_collection(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
     """Rows of Point FeatureCollection files: the properties plus ``lon``, ``lat`` from the geometry."""
     feature = T.StructType([

@@ -8,18 +8,32 @@ later step handles one shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titikcek.functions.text import village_id
+from titikcek.sources.json_files import ARRAY_IN_OBJECT, read_objects
 
 _POLYGON = "struct<type:string,coordinates:array<array<array<double>>>>"
 _MULTI = "struct<type:string,coordinates:array<array<array<array<double>>>>>"
 _TYPE = "struct<type:string>"
 
+BOUNDARY_PROPERTIES = ["idsls", "nmprov", "nmkab", "nmkec", "nmdesa"]
+_FEATURE = "struct<type:string,properties:map<string,string>,geometry:string>"
+
 PARTS_TYPE = "array<array<array<array<double>>>>"
 
 
+def read_boundary_file(spark: SparkSession, path: str, properties: list[str] | None = None) -> DataFrame:
+    """Boundary rows of GeoJSON FeatureCollection files: some properties as text columns, and ``geometry`` as GeoJSON text.
+
+    A file may have any size and layout; many tasks read it. Missing properties are null, others are left out.
+    """
+    objects = read_objects(spark, path, ARRAY_IN_OBJECT)
+    feature = objects.select(F.from_json("body", _FEATURE, {"mode": "FAILFAST"}).alias("f")).where("f.type = 'Feature'")
+    return feature.select(*(F.try_element_at("f.properties", F.lit(c)).alias(c) for c in properties or BOUNDARY_PROPERTIES), "f.geometry")
+
+
 def geometry_type(geometry: Column) -> Column:
     """``Polygon`` or ``MultiPolygon``; null for missing or other geometry."""
     t = F.from_json(geometry, _TYPE)["type"]
