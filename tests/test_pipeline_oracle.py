@@ -19,6 +19,7 @@ CASES = [
     ("anomaly_total", pipeline.anomaly_total, pipeline.ANOMALY_TOTAL_SQL),
     ("anomaly_extent", pipeline.anomaly_extent, pipeline.ANOMALY_EXTENT_SQL),
     ("facet_values", pipeline.facet_values, pipeline.FACET_VALUES_SQL),
+    ("dashboard_cube", pipeline.dashboard_cube, pipeline.DASHBOARD_CUBE_SQL),
     ("recap_listing", pipeline.recap_listing, pipeline.RECAP_LISTING_SQL),
     ("marker_rows", pipeline.marker_rows, pipeline.MARKER_ROWS_SQL),
     ("job_summary_counts", pipeline.job_summary_counts, pipeline.JOB_SUMMARY_COUNTS_SQL),

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from titikcek.functions.coords import make_point, parse_coord, parse_coord_lenient, parse_coord_strict
 from titikcek.functions.text import clean_name, extract_kbli, village_id
+from titikcek.operators import cube as C
 from titikcek.operators import dashboard as D
 from titikcek.operators import validation as V
 from titikcek.operators.spatial import prepare_features, spatial_join_within
@@ -307,6 +308,18 @@ def cascading_facets(spark: SparkSession, data_dir: str, kab: str = ALL, kec: st
     return D.cascading_facets(map_anomalies(spark, data_dir), kab=kab, kec=kec)
 
 
+def write_dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the numbers of all filter choices, replacing an earlier run; the functions of ``operators.cube`` answer from the result."""
+    out_dir = out_dir or job_dir(spark, "dashboard_cube", table_path(data_dir, "biz_register"))
+    cube = C.anomaly_cube(map_anomalies(spark, data_dir))
+    return stage(spark, cube.repartition("filters", "nmkab"), out_dir, ["filters"]).withColumn("filters", F.lpad(F.col("filters").cast("string"), 4, "0"))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and extent of the map anomalies for every choice of filters."""
+    return write_dashboard_cube(spark, data_dir).drop("filters")
+
+
 def region_filter(spark: SparkSession, data_dir: str, kab: str = ALL, kec: str = ALL, desa: str = ALL) -> DataFrame:
     return D.region_filter(boundaries(spark, data_dir), kab=kab, kec=kec, desa=desa)
 
@@ -379,6 +392,17 @@ fv AS (SELECT 'nmkab' AS facet, nmkab AS value FROM m UNION ALL SELECT 'nmkec',
       UNION ALL SELECT 'nmdesa', nmdesa FROM m UNION ALL SELECT 'gc_username', gc_username FROM m)
 SELECT DISTINCT facet, value FROM fv WHERE value IS NOT NULL AND value <> ''"""
 
+DASHBOARD_CUBE_SQL = MAP_ANOMALIES_SQL + """,
+m AS (SELECT nullif(nullif(nmkab, ''), 'Semua') AS kab, nullif(nullif(nmkec, ''), 'Semua') AS kec, nullif(nullif(nmdesa, ''), 'Semua') AS desa,
+             nullif(nullif(gc_username, ''), 'Semua') AS usr, lon, lat, isfinite(lon) AND isfinite(lat) AS ok
+      FROM map WHERE lon IS NOT NULL AND lat IS NOT NULL)
+SELECT coalesce(kab, 'Semua') AS nmkab, coalesce(kec, 'Semua') AS nmkec, coalesce(desa, 'Semua') AS nmdesa, coalesce(usr, 'Semua') AS gc_username,
+       count(*) AS anomaly_count, count(*) FILTER (ok) AS point_count, min(lon) FILTER (ok) AS min_lon, min(lat) FILTER (ok) AS min_lat,
+       max(lon) FILTER (ok) AS max_lon, max(lat) FILTER (ok) AS max_lat
+FROM m GROUP BY CUBE (kab, kec, desa, usr)
+HAVING (grouping(kab) = 1 OR kab IS NOT NULL) AND (grouping(kec) = 1 OR kec IS NOT NULL)
+   AND (grouping(desa) = 1 OR desa IS NOT NULL) AND (grouping(usr) = 1 OR usr IS NOT NULL)"""
+
 RECAP_LISTING_SQL = FLAGGED_SQL + """
 SELECT nmkab, nmkec, nmdesa, idsbr, latitude_gc, longitude_gc, gc_username, vflag_006 FROM flagged
 WHERE vflag_006 <> 'sesuai'"""
