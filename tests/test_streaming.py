@@ -1,10 +1,12 @@
 """Streaming jobs: final state against DuckDB SQL, and restarts from the checkpoint."""
 
+import os
 import tempfile
 
 import pytest
 
 from tests.conftest import as_bag
+from titikcek.schema import SUBMISSION_SCHEMA
 from titikcek.sources.dumps import extract_register_with_source
 from titikcek.streaming import dumps as SD
 from titikcek.streaming import submissions as SS
@@ -39,3 +41,32 @@ def test_ingest_dumps_matches_batch_parse(spark, sf001):
     got = SD.read_append_table(spark, f"{out}/staged", SD.STAGED_SCHEMA).collect()
     batch = extract_register_with_source(spark.read.parquet(f"{sf001}/biz_dump.parquet")).drop("dumped_at").collect()
     assert as_bag(got) == as_bag(batch)
+
+
+def test_each_hourly_window_is_final_once(spark, sf001, duck, tmp_path):
+    """Submissions in eight files by arrival, taken two at a time with a restart in between; then one more file out of order."""
+    subs = spark.read.parquet(f"{sf001}/gc_submission.parquet").toPandas().sort_values("received_at", kind="stable")
+    folder = tmp_path / "data/gc_submission.parquet"
+    folder.mkdir(parents=True)
+    (tmp_path / "data/sls_boundary.parquet").symlink_to(f"{sf001}/sls_boundary.parquet")
+    early = subs.iloc[::50]
+    rest = subs.drop(early.index)
+    parts = [rest.iloc[len(rest) * k // 8:len(rest) * (k + 1) // 8] for k in range(8)] + [early]
+
+    def add(numbers):
+        for k in numbers:
+            spark.createDataFrame(parts[k], SUBMISSION_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+            next((tmp_path / f"part{k}").glob("part-*.parquet")).rename(folder / f"{k}.parquet")
+            os.utime(folder / f"{k}.parquet", (1e9 + k, 1e9 + k))
+
+    out = str(tmp_path / "out")
+    final = lambda: SS.read_append_table(spark, f"{out}/final", SS.HOURLY_SCHEMA)
+    for numbers in (range(4), range(4, 8), [8]):
+        add(numbers)
+        SS.run_hourly_counts(spark, str(tmp_path / "data"), out, files_per_trigger=2)
+        windows = final().groupBy("window_start", "gc_username").count()
+        assert windows.count() > 100 and windows.where("count > 1").isEmpty()
+    corrections = SS.read_append_table(spark, f"{out}/corrections", SS.HOURLY_SCHEMA)
+    assert corrections.count() > 10
+    parts = final().unionByName(corrections).unionByName(SS.read_version(spark, f"{out}/open", SS.HOURLY_SCHEMA))
+    assert as_bag(SS._hourly_sum(parts).collect()) == as_bag(duck.sql(SS.STREAM_HOURLY_OFFICER_COUNTS_SQL).fetchall())

@@ -11,7 +11,7 @@ restart from the checkpoint neither loses nor double counts submissions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,9 @@ from titikcek.schema import (
     CHECK_RESULT, CHECK_STATUS, LABEL_INVALID, LABEL_OK, LABEL_OUTSIDE, SUBMISSION_SCHEMA,
 )
 from titikcek.session import job_dir, read_table, table_path
-from titikcek.streaming.tables import read_append_table, read_batches_before, read_version, write_batch, write_version
+from titikcek.streaming.tables import (
+    read_append_table, read_batches_before, read_version, read_version_before, write_batch, write_version,
+)
 
 LATE_LIMIT_S = 24 * 3600
 
@@ -148,32 +150,55 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def stream_hourly_officer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly (UTC) submission and anomaly counts per officer by submission time.
+_PROGRESS_SCHEMA = T.StructType([T.StructField("received_to", T.TimestampType())])
+_HOURLY_KEYS = ["window_start", "gc_username"]
+
+
+def _hourly_sum(df: DataFrame) -> DataFrame:
+    return df.groupBy(*_HOURLY_KEYS).agg(F.sum("submissions").alias("submissions"), F.sum("anomalies").alias("anomalies"))
+
 
-    Submissions received more than a day after they were made are dropped, so
-    a window is final once the stream has passed its end by a day; counts of a
-    window are summed across batches until then.
+def _is_final(received_to) -> Column:
+    """Whether a submission of this window that arrives from now on would be more than a day late."""
+    return F.coalesce(F.unix_micros("window_start") + (3600 + LATE_LIMIT_S) * 1_000_000 <= F.unix_micros(F.lit(received_to)), F.lit(False))
+
+
+def run_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str, files_per_trigger: int | None = None) -> None:
+    """Count submissions by hour and officer, and hand out each window once it can no longer change.
+
+    Three tables lie below ``out_dir``. ``final`` gets each window once, in the batch after which all further submissions for it are late.
+    ``open`` has the counts of the other windows so far. Submissions arrive in the order of ``received_at``; should a file come out of
+    order and add to a window that is final already, the additional counts go to ``corrections``.
     """
-    out = _out(spark, "stream_hourly_officer_counts", data_dir)
     features = _features(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        before = read_version_before(spark, f"{out_dir}/progress", batch_id, _PROGRESS_SCHEMA).agg(F.max("received_to")).first()[0]
+        now = max((t for t in (before, batch.agg(F.max("received_at")).first()[0]) if t is not None), default=None)
         lag = F.unix_micros("received_at") - F.unix_micros("submitted_at")
-        kept = batch.where(lag <= F.lit(LATE_LIMIT_S * 1_000_000))
-        f = flag_submissions(kept, features)
-        counts = f.groupBy(F.window("submitted_at", "1 hour").start.alias("window_start"), "gc_username").agg(
+        flagged = flag_submissions(batch.where(lag <= F.lit(LATE_LIMIT_S * 1_000_000)), features)
+        counts = flagged.groupBy(F.window("submitted_at", "1 hour").start.alias("window_start"), "gc_username").agg(
             F.count(F.lit(1)).alias("submissions"), F.count_if(F.col("vflag_006") != LABEL_OK).alias("anomalies"))
+        write_batch(counts, f"{out_dir}/counted", batch_id)
+        counts = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/counted/batch={batch_id}")
+        write_batch(counts.where(_is_final(before)), f"{out_dir}/corrections", batch_id)
+        waiting = _hourly_sum(read_version_before(spark, f"{out_dir}/open", batch_id, HOURLY_SCHEMA).unionByName(counts.where(~_is_final(before))))
+        write_batch(waiting.where(_is_final(now)), f"{out_dir}/final", batch_id)
+        write_version(spark, f"{out_dir}/open", batch_id, waiting.where(~_is_final(now)), lambda _, new: new)
+        write_version(spark, f"{out_dir}/progress", batch_id, spark.createDataFrame([(now,)], _PROGRESS_SCHEMA), lambda _, new: new)
 
-        def merge(prev, new):
-            both = new if prev is None else prev.unionByName(new)
-            return both.groupBy("window_start", "gc_username").agg(
-                F.sum("submissions").alias("submissions"), F.sum("anomalies").alias("anomalies"))
+    _run(submission_stream(spark, data_dir, files_per_trigger), f"{out_dir}/checkpoint", handle)
 
-        write_version(spark, f"{out}/table", batch_id, counts, merge)
 
-    _run(submission_stream(spark, data_dir), f"{out}/checkpoint", handle)
-    return read_version(spark, f"{out}/table", HOURLY_SCHEMA)
+def stream_hourly_officer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly (UTC) submission and anomaly counts per officer by submission time, without submissions that came more than a day late.
+
+    Returns the final windows with their corrections, and those still open.
+    """
+    out = _out(spark, "stream_hourly_officer_counts", data_dir)
+    run_hourly_counts(spark, data_dir, out)
+    parts = [read_append_table(spark, f"{out}/{name}", HOURLY_SCHEMA) for name in ("final", "corrections")]
+    return _hourly_sum(parts[0].unionByName(parts[1]).unionByName(read_version(spark, f"{out}/open", HOURLY_SCHEMA)))
 
 
 LATEST_COLUMNS = ["idsbr", "submission_id", "gcid", "gc_username", "gcs_result", "latitude_gc", "longitude_gc",
