@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tempfile
 import zlib
 from collections import Counter
 
@@ -193,6 +194,15 @@ def test_language_model_counts_and_held_out_scores(docs, rows, empty):
     assert language_model.score_texts(empty, F.lit(True)).collect() == []
 
 
+def test_copies_of_a_row_get_the_same_scores(spark, monkeypatch):
+    """Made-up rows that are all given three times, in batches of a few texts."""
+    monkeypatch.setattr(language_model, "_BATCH_BYTES", 2000)
+    docs = spark.createDataFrame([(i % 40, prose(random.Random(i % 40), 60)) for i in range(120)], "doc_id long, text string").repartition(3)
+    docs.write.parquet(path := tempfile.mkdtemp(prefix="titikcek-copies-") + "/docs")
+    got = language_model.score_texts(spark.read.parquet(path), F.col("doc_id") % 2 == 0).collect()
+    assert len(got) == 120 and len({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 3)) for r in got}) == 40
+
+
 def test_every_previous_word_is_a_context_of_its_own(spark):
     """Made-up texts of two words, where the first one decides on the second."""
     texts = [(i, f"first{i % 2000} second{i % 2000}") for i in range(10_000)]
@@ -234,6 +244,22 @@ def test_repeated_paragraphs(spark, empty):
     assert paragraphs.repeated_paragraphs(empty).collect() == []
 
 
+def test_passages_inside_longer_lines_are_found(spark):
+    """Made-up passages of 55 words in the middle of two different long lines each, among lines that share nothing."""
+    rng = random.Random(21)
+    own = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    texts = [own(150) for _ in range(60)]
+    for k in range(60):
+        passage = own(55)
+        texts += [f"{own(90)} {passage} {own(70)}", f"title\n{own(60)} {passage.upper()} {own(90)}"]
+    texts += ["ya ya " * 60, "oh ya ya " * 50, None, own(3)]
+    got = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id for r in got}
+    assert len(found & set(range(60, 180))) >= 0.95 * 120 and not found & set(range(60))
+    pairs = {(r.doc_id, r.first_doc_id, r.paragraph, r.first_paragraph) for r in got if r.removed and r.doc_id < 180}
+    assert pairs == {(k, k - 1, 1, 0) for k in range(61, 180, 2) if k in found} and not any(r.whole for r in got if r.doc_id < 180)
+
+
 def test_wrapped_paragraphs_are_compared_as_a_whole(spark):
     """A made-up passage on one line, and again in lines of seven words after a title."""
     words = prose(random.Random(6), 63).split(" ")

@@ -144,7 +144,7 @@ def _may_be_similar(x: str, y: str, slots: int, similarity: float):
 
 
 def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, bands: int = BANDS, band_slots: int = BAND_SLOTS) -> DataFrame:
-    """``doc_id, content, bands, slots, shingles``: a key equal for equal multisets, band keys, and the packed signature and multiset."""
+    """``doc_id, content, bands, slots``: a key equal for equal multisets, band keys, and the packed signature."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,11 +168,9 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, bands: int = BANDS, ban
                     pa.array([row.tobytes() for row in content], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[filled].ravel().view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * packed.shape[1]), pa.array(packed.ravel().view(np.int64))),
-                    pa.array(_occurrences(shingles, counts, owner, n), pa.binary()),
-                ], ["doc_id", "content", "bands", "slots", "shingles"])
+                ], ["doc_id", "content", "bands", "slots"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketched, f"doc_id {id_type}, content binary, bands array<long>, slots array<long>, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(sketched, f"doc_id {id_type}, content binary, bands array<long>, slots array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -195,11 +193,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "x", "y").mapInArrow(checked, f"a {id_type}, b {id_type}")
 
 
-def _of_members(sketch: DataFrame, members: DataFrame) -> DataFrame:
-    """``doc_id, shingles`` of the members alone.
+def _of_members(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """``doc_id, shingles`` (the packed multiset) of the members alone.
 
-    A bitmap of fixed size holds the members' hashes and drops most other
-    rows before the join, so that their multisets are not shuffled.
+    Multisets are as long as the texts, so they are not kept for all texts but made for the members. A
+    bitmap of fixed size holds the members' hashes and drops most other rows before.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(_MEMBER_BITS)) + 1
     parts = members.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
@@ -208,14 +206,16 @@ def _of_members(sketch: DataFrame, members: DataFrame) -> DataFrame:
     part_bytes = 4096
     bitmap = np.frombuffer(b"".join(bits.get(k + 1, bytes(part_bytes)) for k in range(_MEMBER_BITS // (8 * part_bytes))), np.uint8)
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch["at"].to_numpy() - 1
-            keep = bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1
-            yield batch.select(["doc_id", "shingles"]).filter(pa.array(keep.astype(bool)))
+            batch = batch.filter(pa.array((bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+            for a, b in slices(batch["text"], _SLICE_BYTES):
+                shingles, counts, owner = _multisets(batch["text"].slice(a, b - a), size)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(a, b - a), pa.array(_occurrences(shingles, counts, owner, b - a), pa.binary())], ["doc_id", "shingles"])
 
-    sets = sketch.select("doc_id", "shingles")
-    found = sets.withColumn("at", place).mapInArrow(likely, sets.schema)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", "text", place.alias("at")).mapInArrow(packed, f"doc_id {id_type}, shingles binary")
     return found.join(members, "doc_id", "left_semi")
 
 
@@ -260,14 +260,15 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int
     texts without words are copies of each other. Rows without a ``doc_id`` are
     left out.
     """
-    sketch = written(sketches(docs.where("doc_id IS NOT NULL"), size, bands, band_slots), "sketches")
+    docs = docs.where("doc_id IS NOT NULL")
+    sketch = written(sketches(docs, size, bands, band_slots), "sketches")
     distinct = written(sketch.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("slots").alias("slots")), "texts")
     members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = written(members.join(shared, "bucket"), "buckets")
     slots = written(distinct.select("doc_id", "slots", "bands").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "slots")
     alike = _may_be_similar("_slots", "slots", bands * band_slots, similarity)
-    sets = written(_of_members(sketch, buckets.select("doc_id").distinct()), "multisets")
+    sets = written(_of_members(docs, buckets.select("doc_id").distinct(), size), "multisets")
 
     led = buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     led = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
