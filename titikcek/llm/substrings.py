@@ -23,6 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +36,19 @@ LENGTH = 50
 ANCHOR = 20
 #: Bytes of text whose positions meet in one bucket, on average.
 BUCKET_BYTES = 16 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
+#: Runs that a task gathers over several slices before it sends them on.
+_SENT_RUNS = 1 << 19
 
-_SETTLED, _OPEN = 0, 1
+_SETTLED, _OPEN, _SENT = 0, 1, 2
 _FOUND = "doc_id long, kind int, starts binary, counts binary"
 
 
 def _runs(raw: np.ndarray, offsets: np.ndarray, spans: SpanHashes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first window, number of windows, anchor hash, hash of all bytes, and text."""
+    """Runs of windows with one anchor: first window, number of windows, anchor hash, key, and text.
+
+    The upper half of the key is a part of the anchor's hash, the lower half comes from all bytes of the run.
+    """
     window = length - ANCHOR + 1
     if len(raw) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
@@ -62,7 +69,7 @@ def _runs(raw: np.ndarray, offsets: np.ndarray, spans: SpanHashes, length: int)
     start = first[start]
     anchor = least[start]
     whole = mix(spans(start, start + counts + length - 1) + (anchor - start).astype(np.uint64) * np.uint64(64) + counts.astype(np.uint64))
-    return start, counts, value[anchor], whole, text[start]
+    return start, counts, value[anchor], value[anchor] << np.uint64(32) | whole >> np.uint64(32), text[start]
 
 
 def _earlier(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -76,106 +83,138 @@ def _earlier(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _found(docs, kind: int, starts, counts) -> pa.RecordBatch:
-    """One row for each document, with its packed runs."""
-    order = np.lexsort((starts, docs))
-    docs, starts, counts = docs[order], starts[order].astype("<i4"), counts[order].astype("<i4")
-    cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-    ends = np.append(cuts[1:], len(docs))
-    return pa.RecordBatch.from_arrays([
-        pa.array(docs[cuts]), pa.array(np.full(len(cuts), kind, np.int32)),
-        pa.array([starts[a:b].tobytes() for a, b in zip(cuts, ends, strict=False)], pa.binary()),
-        pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends, strict=False)], pa.binary())], ["doc_id", "kind", "starts", "counts"])
+def _packed(values: np.ndarray, kind: str) -> bytes:
+    return zstandard.compress(values.astype(kind).tobytes(), 1)
 
 
-_SENT = "bucket int, " + _FOUND + ", docs binary, digits binary, wholes binary"
+def _unpacked(column, kind: str) -> np.ndarray:
+    """All values of the rows of a column."""
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(zstandard.decompress(x.as_buffer()), kind) for x in column)])
 
 
-def _sent(buckets: int, docs, starts, counts, digits, wholes) -> Iterator[pa.RecordBatch]:
-    """Rows for the next pass: what this task settles itself, and the rest by bucket of its digit.
-
-    Without ``digits``, the runs are single windows and sort by ``wholes`` alone.
-    """
-    settled = _earlier(wholes, docs)
-    own = _found(docs[settled], _SETTLED, starts[settled], counts[settled])
-    none = pa.nulls(own.num_rows, pa.binary())
-    by_doc = pa.array((own["doc_id"].to_numpy() % buckets).astype(np.int32))
-    yield pa.RecordBatch.from_arrays([by_doc, *own.columns, none, none, none], [c.split()[0] for c in _SENT.split(", ")])
-    rest = np.flatnonzero(~settled)
-    bucket = ((wholes if digits is None else digits)[rest] >> np.uint64(32)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    rest, bucket = rest[order], bucket[order].astype(np.int64)
-    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-    filled = np.flatnonzero(np.diff(cuts))
-    part = lambda values, kind: pa.array([values[rest[cuts[k]:cuts[k + 1]]].astype(kind).tobytes() for k in filled], pa.binary())
-    yield pa.RecordBatch.from_arrays([
-        pa.array(filled.astype(np.int32)), pa.nulls(len(filled), pa.int64()), pa.nulls(len(filled), pa.int32()),
-        part(starts, "<i4"), part(counts, "u1"), part(docs, "<i8"),
-        pa.nulls(len(filled), pa.binary()) if digits is None else part(digits, "<u4"),
-        part(wholes, "<u8")], [c.split()[0] for c in _SENT.split(", ")])
-
-
-def _sorted(table: pa.Table) -> pa.Table:
-    """One bucket of a pass: runs of earlier documents settle equal ones; different runs with one digit stay open."""
-    done = table.filter(table["docs"].is_null()).select(["doc_id", "kind", "starts", "counts"])
-    table = table.filter(table["docs"].is_valid())
-    if not table.num_rows:
-        return done
-    read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-    starts, counts, docs = read("starts", "<i4"), read("counts", "u1"), read("docs", "<i8")
-    wholes = read("wholes", "<u8")
-    settled = _earlier(wholes, docs)
-    done = pa.concat_tables([done, pa.Table.from_batches([_found(docs[settled], _SETTLED, starts[settled], counts[settled])])])
-    if table["digits"].null_count:
-        return done
-    digits = read("digits", "<u4")
-    order = np.lexsort((wholes, digits))
-    new = np.append(True, digits[order][1:] != digits[order][:-1])
-    group = np.cumsum(new) - 1
-    kinds = np.bincount(group, np.append(True, (wholes[order][1:] != wholes[order][:-1]) | new[1:]))
-    several = np.empty(len(digits), bool)
-    several[order] = kinds[group] > 1
-    opened = several & ~settled
-    return pa.concat_tables([done, pa.Table.from_batches([_found(docs[opened], _OPEN, starts[opened], counts[opened])])])
-
-
-def _pass(sent: DataFrame, name: str) -> DataFrame:
-    """Sort what a pass has sent and return ``doc_id, kind, starts, counts``."""
-    return written(sent.groupBy("bucket").applyInArrow(_sorted, _FOUND), name)
+def _parts(rows: np.ndarray, group: np.ndarray, kind: int, docs, starts, counts, keys=None) -> pa.RecordBatch:
+    """One row for each group with its packed runs."""
+    order = np.argsort(group[rows], kind="stable")
+    rows, group = rows[order], group[rows][order]
+    cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(rows) else np.zeros(0, np.int64)
+    own = [rows[a:b] for a, b in zip(cuts, np.append(cuts[1:], len(rows)), strict=False)]
+    step = lambda k: np.diff(docs[k], prepend=0)  # documents follow each other, so their differences are small
+    return pa.RecordBatch.from_arrays([
+        pa.array(group[cuts].astype(np.int32)), pa.array(np.full(len(cuts), kind, np.int32)),
+        pa.array([_packed(step(k), "<i8") for k in own], pa.binary()), pa.array([_packed(starts[k], "<i4") for k in own], pa.binary()),
+        pa.array([_packed(counts[k], "u1") for k in own], pa.binary()),
+        pa.nulls(len(cuts), pa.binary()) if keys is None else pa.array([_packed(keys[k], "<u8") for k in own], pa.binary())], _PART_NAMES)
+
+
+_PART = "part int, kind int, docs binary, starts binary, counts binary, keys binary"
+_PART_NAMES = [c.split()[0] for c in _PART.split(", ")]
+
+
+def _runs_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    docs = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpacked([x], "<i8")) for x in table["docs"])])
+    return docs, _unpacked(table["starts"], "<i4"), _unpacked(table["counts"], "u1")
+
+
+def _sent(buckets: int, docs, starts, counts, spread, keys) -> Iterator[pa.RecordBatch]:
+    """Rows for the next pass: what this task settles itself, by document, and the rest by bucket of ``spread``."""
+    settled = _earlier(keys, docs)
+    yield _parts(np.flatnonzero(settled), docs % buckets, _SETTLED, docs, starts, counts)
+    yield _parts(np.flatnonzero(~settled), ((spread >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), _SENT, docs, starts, counts, keys)
+
+
+def _gathered(runs: Iterator[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send the runs of several slices (documents, starts, counts, spread, keys) together."""
+    waiting, n = [], 0
+    for run in runs:
+        waiting.append(run)
+        n += len(run[0])
+        if n >= _SENT_RUNS:
+            yield from _sent(buckets, *(np.concatenate(c) for c in zip(*waiting, strict=True)))
+            waiting, n = [], 0
+    if n:
+        yield from _sent(buckets, *(np.concatenate(c) for c in zip(*waiting, strict=True)))
+
+
+def _sorted(table: pa.Table, buckets: int, opens: bool) -> pa.Table:
+    """One bucket of a pass: runs of earlier documents settle equal ones. If the pass ``opens`` runs, different ones with one anchor stay open."""
+    sent = table.filter(pc.equal(table["kind"], _SENT))
+    done = [table.filter(pc.not_equal(table["kind"], _SENT))]
+    if sent.num_rows:
+        (docs, starts, counts), keys = _runs_of(sent), _unpacked(sent["keys"], "<u8")
+        settled = _earlier(keys, docs)
+        kinds = [(_SETTLED, settled)]
+        if opens:
+            order = np.argsort(keys)
+            anchors = keys[order] >> np.uint64(32)
+            new = np.append(True, anchors[1:] != anchors[:-1])
+            group = np.cumsum(new) - 1
+            several = np.empty(len(keys), bool)
+            several[order] = np.bincount(group, np.append(True, keys[order][1:] != keys[order][:-1]))[group] > 1
+            kinds.append((_OPEN, several & ~settled))
+        done += [pa.Table.from_batches([_parts(np.flatnonzero(chosen), docs % buckets, kind, docs, starts, counts)]) for kind, chosen in kinds]
+    return pa.concat_tables(done)
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """``doc_id, kind, starts, counts`` of the documents of one part: their runs from all buckets."""
+    found = []
+    for kind in (_SETTLED, _OPEN):
+        docs, starts, counts = _runs_of(table.filter(pc.equal(table["kind"], kind)))
+        order = np.lexsort((starts, docs))
+        docs, starts, counts = docs[order], starts[order].astype("<i4"), counts[order]
+        cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
+        ends = np.append(cuts[1:], len(docs))
+        found.append(pa.table([
+            pa.array(docs[cuts], pa.int64()), pa.array(np.full(len(cuts), kind, np.int32)),
+            pa.array([starts[a:b].tobytes() for a, b in zip(cuts, ends, strict=False)], pa.binary()),
+            pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends, strict=False)], pa.binary())], ["doc_id", "kind", "starts", "counts"]))
+    return pa.concat_tables(found)
+
+
+def _pass(sent: DataFrame, name: str, buckets: int, opens: bool) -> DataFrame:
+    """Sort what a pass has sent and return ``doc_id, kind, starts, counts``, one row for each document and kind."""
+    found = sent.groupBy("part").applyInArrow(lambda table: _sorted(table, buckets, opens), _PART)
+    return written(found.groupBy("part").applyInArrow(_by_document, _FOUND), name)
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, starts, counts``: runs of positions at which a string of ``length`` bytes begins that a smaller document has too.
 
-    A document has one row for each pass and bucket that found some.
+    A document has a row for each of two passes, if they found some.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch["text"], _SLICE_BYTES):
-                raw, offsets = text_bytes(batch["text"].slice(a, b - a))
-                starts, counts, digits, wholes, text = _runs(raw, offsets, SpanHashes(raw), length)
-                yield from _sent(buckets, batch["doc_id"].to_numpy()[a:b][text], starts - offsets[text], counts, digits.astype(np.uint64), wholes.astype(np.uint64))
+        def runs() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for a, b in slices(batch["text"], _SLICE_BYTES):
+                    raw, offsets = text_bytes(batch["text"].slice(a, b - a))
+                    starts, counts, anchors, keys, text = _runs(raw, offsets, SpanHashes(raw), length)
+                    yield batch["doc_id"].to_numpy()[a:b][text], starts - offsets[text], counts, anchors.astype(np.uint64), keys.astype(np.uint64)
+
+        return _gathered(runs(), buckets)
 
-    first = _pass(docs.mapInArrow(anchored, _SENT), "anchors")
-    opened = first.where(F.col("kind") == _OPEN).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts"))
+    first = _pass(docs.mapInArrow(anchored, _PART), "anchors", buckets, opens=True)
+    opened = first.where(F.col("kind") == _OPEN).select("doc_id", F.array("starts").alias("starts"), F.array("counts").alias("counts"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch["text"], _SLICE_BYTES):
-                part = batch.slice(a, b - a)
-                raw, offsets = text_bytes(part["text"])
-                at = [_positions(s, c) + o for s, c, o in zip(part["starts"], part["counts"], offsets, strict=False)]
-                docs = np.repeat(part["doc_id"].to_numpy(), [len(x) for x in at])
-                begins = np.repeat(offsets[:-1], [len(x) for x in at])
-                at = np.concatenate(at)
-                hashes = SpanHashes(raw)(at, at + length)
-                yield from _sent(buckets, docs, at - begins, np.ones(len(at), np.int64), None, hashes)
-
-    second = _pass(docs.join(opened, "doc_id").mapInArrow(windows, _SENT), "windows")
+        def runs() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for a, b in slices(batch["text"], _SLICE_BYTES):
+                    part = batch.slice(a, b - a)
+                    raw, offsets = text_bytes(part["text"])
+                    at = [_positions(s, c) + o for s, c, o in zip(part["starts"], part["counts"], offsets, strict=False)]
+                    docs = np.repeat(part["doc_id"].to_numpy(), [len(x) for x in at])
+                    begins = np.repeat(offsets[:-1], [len(x) for x in at])
+                    at = np.concatenate(at)
+                    hashes = SpanHashes(raw)(at, at + length)
+                    yield docs, at - begins, np.ones(len(at), np.int64), hashes, hashes
+
+        return _gathered(runs(), buckets)
+
+    second = _pass(docs.join(opened, "doc_id").mapInArrow(windows, _PART), "windows", buckets, opens=False)
     return first.unionByName(second).where(F.col("kind") == _SETTLED).select("doc_id", "starts", "counts")
 
 
@@ -184,7 +223,7 @@ def _positions(starts: pa.Scalar, counts: pa.Scalar) -> np.ndarray:
     if not starts.is_valid or not len(starts):
         return np.zeros(0, np.int64)
     first = np.concatenate([np.frombuffer(x.as_buffer(), "<i4") for x in starts.values]).astype(np.int64)
-    n = np.concatenate([np.frombuffer(x.as_buffer(), "<i4") for x in counts.values])
+    n = np.concatenate([np.frombuffer(x.as_buffer(), "u1") for x in counts.values]).astype(np.int64)
     return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
