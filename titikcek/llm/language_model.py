@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +44,21 @@ _END = np.uint64(0xE5D0F7E47A3C19B5)
 _EXACT = 48  # customers up to which the number of tables is sampled from its exact distribution
 
 _pack = lambda values, kind: zstandard.compress(values.astype(kind).tobytes(), 1)
+_pack_sorted = lambda values: _pack(np.diff(values, prepend=np.uint64(0)), "<u8")
 _unpack = lambda data, kind: np.frombuffer(zstandard.decompress(data.as_buffer() if isinstance(data, pa.Scalar) else data), kind)
+_unpack_sorted = lambda data: np.cumsum(_unpack(data, "<u8"), dtype=np.uint64)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All tokens, where each text ends with a token of its own, and the tokens before each text."""
-    words, counts = word_hashes(texts, fold_case=True)
-    starts = counts + np.arange(len(counts))
-    tokens = np.full(starts[-1], _END)
-    tokens[np.arange(len(words)) + np.repeat(np.arange(len(texts)), np.diff(counts))] = words
-    return tokens, starts
+    found, lengths = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for a, b in slices(texts):  # hashing takes many times the room of the text
+        words, counts = word_hashes(texts.slice(a, b - a), fold_case=True)
+        tokens = np.full(len(words) + b - a, _END)
+        tokens[np.arange(len(words)) + np.repeat(np.arange(b - a), np.diff(counts))] = words
+        found.append(tokens)
+        lengths.append(np.diff(counts) + 1)
+    return np.concatenate(found), np.cumsum(np.concatenate(lengths))
 
 
 def _ranges(hashes: np.ndarray, number: int) -> np.ndarray:
@@ -98,14 +104,14 @@ def sample_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, rn
 
 def _merged(bucket: int, parts: list) -> dict:
     """A bucket: all pairs of some words, merged from the batches."""
-    keys = [np.cumsum(_unpack(p["keys"], "<u8"), dtype=np.uint64) for p in parts]
+    keys = [_unpack_sorted(p["keys"]) for p in parts]
     words = np.concatenate(keys)
-    contexts, context = np.unique(np.concatenate([_unpack(p["contexts"], "<u8")[_unpack(p["context"], "<u4")] for p in parts]), return_inverse=True)
+    contexts, context = np.unique(np.concatenate([_unpack_sorted(p["contexts"])[_unpack(p["context"], "<u4")] for p in parts]), return_inverse=True)
     _, word = np.unique(words, return_inverse=True)
     pairs, place = np.unique(word.astype(np.uint64) << np.uint64(32) | context.astype(np.uint64), return_inverse=True)
     customers = np.bincount(place, np.concatenate([_unpack(p["counts"], "<u4") for p in parts]), len(pairs))
     return {"bucket": bucket, "words": _pack(pairs >> np.uint64(32), "<u4"), "pairs": _pack(pairs & np.uint64(0xFFFFFFFF), "<u4"), "customers": _pack(customers, "<u8"),
-            "contexts": _pack(contexts, "<u8"), "place": _pack(np.diff(place, prepend=0), "<u4"), "batches": [p["batch"] for p in parts], "sizes": [len(k) for k in keys]}
+            "contexts": _pack_sorted(contexts), "place": _pack(np.diff(place, prepend=0), "<u4"), "batches": [p["batch"] for p in parts], "sizes": [len(k) for k in keys]}
 
 
 class _Bucket:
@@ -157,7 +163,7 @@ def _totals(state: DataFrame, number: int, before: tuple[DataFrame, dict] | None
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
-                own, contexts = _Bucket(row), _unpack(row["contexts"], "<u8")
+                own, contexts = _Bucket(row), _unpack_sorted(row["contexts"])
                 if sums is None:
                     tables, served = np.minimum(own.customers, 1), np.minimum(own.seen, 1)
                 else:
@@ -167,7 +173,7 @@ def _totals(state: DataFrame, number: int, before: tuple[DataFrame, dict] | None
                 rows = []
                 for j in np.flatnonzero(np.diff(cuts)).tolist():
                     part = slice(cuts[j], cuts[j + 1])
-                    rows.append(dict(zip(_SEATED.names, [j, row["bucket"], _pack(contexts[part], "<u8"), _pack(customers[part], "<u8"), _pack(seats[part], "<u8"), *every], strict=True)))
+                    rows.append(dict(zip(_SEATED.names, [j, row["bucket"], _pack_sorted(contexts[part]), _pack(customers[part], "<u8"), _pack(seats[part], "<u8"), *every], strict=True)))
                     every = [0] * 4
                 yield pa.RecordBatch.from_pylist(rows, _SEATED)
 
@@ -175,7 +181,7 @@ def _totals(state: DataFrame, number: int, before: tuple[DataFrame, dict] | None
         for batch in batches:
             for j, parts in zip(batch["range"], batch["parts"], strict=True):
                 parts = parts.as_py()
-                contexts = [_unpack(p["contexts"], "<u8") for p in parts]
+                contexts = [_unpack_sorted(p["contexts"]) for p in parts]
                 _, place = np.unique(np.concatenate(contexts), return_inverse=True)
                 customers, tables = (np.bincount(place, np.concatenate([_unpack(p[name], "<u8") for p in parts]))[place] for name in ("customers", "tables"))
                 ends = np.cumsum([len(c) for c in contexts])
@@ -201,13 +207,15 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     Tokens are the words of a text, with A to Z in lower case, and one end.
     ``score`` is the base-10 logarithm of the model's probability of the text and
     ``base_score`` that of single words with smoothed frequencies. A null or empty text is its
-    end alone. Without training texts all words are equally likely. Rows
-    without a ``doc_id`` are left out.
+    end alone. Without training texts all words are equally likely. Repeated rows are scored
+    each, with the same result. Rows without a ``doc_id`` are left out.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("_training"))
     buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Texts in batches: number, rows, words, distinct pairs of word and previous word, which pair each token is, and where each text starts."""
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for a, b in slices(batch["text"], _BATCH_BYTES):
                 part = batch.slice(a, b - a)
@@ -215,23 +223,22 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 words, word = np.unique(tokens, return_inverse=True)
                 word = word.astype(np.uint64)
                 pairs, place = np.unique(word << np.uint64(32) | np.roll(word, 1), return_inverse=True)  # the first text follows an end, as all do
-                keys, contexts = words[pairs >> np.uint64(32)], words[pairs & np.uint64(0xFFFFFFFF)]
-                learned = np.repeat(part["_training"].to_numpy(zero_copy_only=False), np.diff(starts))
-                counts = np.bincount(place, learned, len(keys))
-                cuts = _ranges(keys, buckets)
-                filled = np.flatnonzero(np.diff(cuts))
-                before = [np.unique(contexts[cuts[k]:cuts[k + 1]], return_inverse=True) for k in filled]
-                n, name = len(filled), part["doc_id"][0].as_py()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([name] * (n + 1), pa.int64()), pa.array([-1, *filled], pa.int32()),
-                    pa.array([None, *(_pack(np.diff(keys[cuts[k]:cuts[k + 1]], prepend=np.uint64(0)), "<u8") for k in filled)], pa.binary()),
-                    pa.array([None, *(_pack(c, "<u8") for c, _ in before)], pa.binary()), pa.array([None, *(_pack(c, "<u4") for _, c in before)], pa.binary()),
-                    pa.array([None, *(_pack(counts[cuts[k]:cuts[k + 1]], "<u4") for k in filled)], pa.binary()),
-                    pa.array([part["doc_id"].to_numpy().astype("<i8").tobytes()] + [None] * n, pa.binary()),
-                    pa.array([starts.astype("<i8").tobytes()] + [None] * n, pa.binary()),
-                    pa.array([_pack(place, "<u4")] + [None] * n, pa.binary())], ["batch", "bucket", "keys", "contexts", "context", "counts", "docs", "starts", "place"])
-
-    listed = written(docs.mapInArrow(read, "batch long, bucket int, keys binary, contexts binary, context binary, counts binary, docs binary, starts binary, place binary"), "tokens")
+                yield number, part, words, pairs, place, starts
+                number += 1
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part, words, pairs, place, starts in read(batches):
+            keys, contexts = words[pairs >> np.uint64(32)], words[pairs & np.uint64(0xFFFFFFFF)]
+            learned = np.repeat(part["_training"].to_numpy(zero_copy_only=False), np.diff(starts))
+            counts = np.bincount(place, learned, len(keys))
+            cuts = _ranges(keys, buckets)
+            filled = np.flatnonzero(np.diff(cuts))
+            before = [np.unique(contexts[cuts[k]:cuts[k + 1]], return_inverse=True) for k in filled]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number] * len(filled), pa.int64()), pa.array(filled, pa.int32()),
+                pa.array([_pack_sorted(keys[cuts[k]:cuts[k + 1]]) for k in filled], pa.binary()),
+                pa.array([_pack_sorted(c) for c, _ in before], pa.binary()), pa.array([_pack(c, "<u4") for _, c in before], pa.binary()),
+                pa.array([_pack(counts[cuts[k]:cuts[k + 1]], "<u4") for k in filled], pa.binary())], ["batch", "bucket", "keys", "contexts", "context", "counts"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +247,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("words", "pairs", "customers", "contexts", "place")),
                         ("batches", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))])
-    state = listed.where("bucket >= 0").groupBy("bucket").agg(F.collect_list(F.struct("batch", "keys", "contexts", "context", "counts")).alias("parts"))
+    lists = docs.mapInArrow(listed, "batch long, bucket int, keys binary, contexts binary, context binary, counts binary")
+    state = lists.groupBy("bucket").agg(F.collect_list(F.struct("batch", "keys", "contexts", "context", "counts")).alias("parts"))
     state = written(state.mapInArrow(merged, _STATE), "restaurants")
     totals = None
     for _ in range(PASSES + 1):
@@ -263,21 +271,30 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     n_training = totals["all_customers"]
     smallest = n_training + BASE_COUNT * (totals["words"] + 1)
 
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part, _, _, place, starts in read(batches):
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number]), pa.array([part["doc_id"].to_numpy().astype("<i8").tobytes()], pa.binary()), pa.array([starts.astype("<i8").tobytes()], pa.binary()),
+                pa.array([_pack(place, "<u4")], pa.binary())], ["batch", "docs", "starts", "place"])
+
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                parts = batch["answers"][k].values
                 place, starts = _unpack(batch["place"][k], "<u4"), np.frombuffer(batch["starts"][k].as_buffer(), "<i8")[:-1]
-                scores = np.concatenate([np.frombuffer(p["scores"].as_buffer(), "<f4") for p in parts]).astype(np.float64)[place]
-                seen = np.concatenate([_unpack(p["seen"], "<u8") for p in parts])[place]
+                parts = batch["answers"][k].values if batch["answers"][k].is_valid else []
+                scores = np.concatenate([np.frombuffer(p["scores"].as_buffer(), "<f4") for p in parts] or [np.zeros(0)]).astype(np.float64)
+                if len(scores) != place.max() + 1:
+                    raise RuntimeError("the documents came in another order when they were read again; write them to a table first")
+                scores, seen = scores[place], np.concatenate([_unpack(p["seen"], "<u8") for p in parts])[place]
                 lengths = np.diff(np.append(starts, len(place)))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.frombuffer(batch["docs"][k].as_buffer(), "<i8")), pa.array(lengths), pa.array(np.add.reduceat((seen > 0).astype(np.int64), starts)),
                     pa.array(np.full(len(starts), n_training, np.int64)), pa.array(np.add.reduceat(np.log10((seen + BASE_COUNT) / smallest), starts)),
                     pa.array(np.add.reduceat(scores, starts))], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    asked = listed.where("bucket < 0").select("batch", "docs", "starts", "place")
-    return asked.join(answers, "batch").mapInArrow(summed, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    # The texts are read once more: which pair each token is takes more room than the texts themselves.
+    places = docs.mapInArrow(asked, "batch long, docs binary, starts binary, place binary")
+    return places.join(answers, "batch", "left").mapInArrow(summed, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
