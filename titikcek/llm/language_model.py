@@ -37,7 +37,7 @@ PASSES = 2
 SAMPLES = 3
 #: Smoothing of the base score.
 BASE_COUNT = 0.1
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 _BATCH_BYTES = 8 << 20
 _END = np.uint64(0xE5D0F7E47A3C19B5)
