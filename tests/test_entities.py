@@ -6,6 +6,7 @@ import tempfile
 
 from tests.conftest import write_parquet
 from titikcek.operators.graph import connected_components
+from titikcek.operators.proximity import near_pairs
 from titikcek.plans import entities
 from titikcek.schema import REGISTER_COLUMNS, REGISTER_SCHEMA
 
@@ -104,3 +105,27 @@ def test_density_clusters_match_brute_force(spark):
         for i in members:
             expected[pts[i]] = (cid, len(members))
     assert got == expected
+
+
+def test_near_pairs_at_the_date_line_and_the_poles(spark):
+    rnd = random.Random(5)
+    pts = [(f"d{i:03d}", "k", rnd.choice([-180.0, 180.0, 179.9995, -179.9996]), rnd.choice([0.0, 60.0]) + rnd.randint(0, 5) * 0.0002) for i in range(40)]
+    pts += [(f"p{i:03d}", "k", rnd.uniform(-180, 180), rnd.choice([-1, 1]) * (90 - rnd.randint(0, 6) * 0.0001)) for i in range(60)]
+    pts += [("d001", "k", 10.0, 10.0), ("x", "k", 10.0, 10.0), ("x", None, 10.0, 10.0), ("y", "other", 10.0, 10.0)]
+    got = {(r.id_a, r.id_b): r.min_distance_m for r in near_pairs(spark.createDataFrame(pts, "id string, k string, lon double, lat double"), "k", "id", 50.0).collect()}
+    expected = {}
+    for a in pts:
+        for b in pts:
+            d = _hav(a[2], a[3], b[2], b[3])
+            if a[0] < b[0] and a[1] is not None and a[1] == b[1] and d <= 50:
+                expected[a[0], b[0]] = min(d, expected.get((a[0], b[0]), d))
+    assert got.keys() == expected.keys() and ("d001", "x") in got
+    assert all(math.isclose(got[k], expected[k], abs_tol=1e-6) for k in got)
+
+
+def test_a_shared_position_is_one_place_of_its_weight(spark):
+    from titikcek.operators.clustering import density_clusters
+
+    pts = [(f"a{i:04d}", 0.0, 0.0) for i in range(3000)] + [("b1", 0.001, -0.0), ("b1", 0.001, 0.0), ("c1", 5.0, 5.0), ("c2", 5.0, 5.0)]
+    got = density_clusters(spark.createDataFrame(pts, "id string, lon double, lat double"), "id", 500.0, 5).collect()
+    assert len(got) == 3001 and {(r.cluster_id, r.cluster_size) for r in got} == {("a0000", 3001)}

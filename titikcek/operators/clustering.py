@@ -20,23 +20,26 @@ from titikcek.session import shared_dir
 
 def density_clusters(points: DataFrame, id_col: str, radius_m: float, min_points: int,
                      lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Core points with ``cluster_id`` (smallest ``id_col`` among the cluster's core points) and size."""
+    """Core points with ``cluster_id`` (smallest ``id_col`` among the cluster's core points) and size.
+
+    Points at one position are a single place with their number as its weight, so that a position
+    which thousands of points share is compared once. Repeated rows count once.
+    """
     shared_dir(points.sparkSession)
-    sep = "\u0001"
-    pts = points.select(id_col, lon, lat).distinct().withColumn(
-        "_node", F.concat_ws(sep, F.col(id_col), F.col(lon).cast("string"), F.col(lat).cast("string")))
-    pts = pts.withColumn("_k", F.lit(0)).checkpoint()
-    pairs = near_pairs(pts, "_k", "_node", radius_m, lon, lat).select("_node_a", "_node_b")
-    degree = pairs.select(F.col("_node_a").alias("_node")).unionByName(pairs.select(F.col("_node_b").alias("_node"))) \
-        .groupBy("_node").agg((F.count(F.lit(1)) + 1).alias("_n"))
-    core = pts.join(degree, "_node").where(F.col("_n") >= min_points).select("_node", id_col, lon, lat)
-    core_ids = core.select(F.col("_node").alias("_c"))
-    links = pairs.join(core_ids, pairs["_node_a"] == core_ids["_c"], "left_semi")
-    links = links.join(core_ids, links["_node_b"] == core_ids["_c"], "left_semi")
-    # Every core point is its own node, so isolated cores form one-point clusters.
-    self_links = core.select(F.col("_node").alias("_node_a"), F.col("_node").alias("_node_b"))
-    comps = connected_components(links.unionByName(self_links), "_node_a", "_node_b")
-    labelled = core.join(comps, core["_node"] == comps["node"])
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "component").select(
-        id_col, lon, lat, F.split(F.col("component"), sep)[0].alias("cluster_id"), "cluster_size")
+    # Adding 0 turns -0 into 0.
+    pts = points.select(id_col, (F.col(lon) + 0.0).alias(lon), (F.col(lat) + 0.0).alias(lat)).distinct()
+    places = pts.groupBy(lon, lat).agg(F.count(F.lit(1)).alias("_n"), F.min(id_col).alias("_least"))
+    places = places.withColumn("_place", F.concat_ws(" ", lon, lat)).withColumn("_k", F.lit(0)).checkpoint()
+    pairs = near_pairs(places, "_k", "_place", radius_m, lon, lat).select("_place_a", "_place_b").checkpoint()
+    both = pairs.unionByName(pairs.select(F.col("_place_b").alias("_place_a"), F.col("_place_a").alias("_place_b")))
+    around = both.join(places.select(F.col("_place").alias("_place_b"), "_n"), "_place_b").groupBy(F.col("_place_a").alias("_place")).agg(F.sum("_n").alias("_around"))
+    core = places.join(around, "_place", "left").where(F.col("_n") + F.coalesce("_around", F.lit(0)) >= min_points).drop("_k", "_around")
+    links = pairs.join(core.select(F.col("_place").alias("_place_a")), "_place_a", "left_semi")
+    links = links.join(core.select(F.col("_place").alias("_place_b")), "_place_b", "left_semi")
+    # Every core place is linked to itself, so isolated ones form clusters of their own.
+    own = core.select(F.col("_place").alias("_place_a"), F.col("_place").alias("_place_b"))
+    comps = connected_components(links.unionByName(own), "_place_a", "_place_b")
+    labelled = core.join(comps, core["_place"] == comps["node"])
+    clusters = labelled.groupBy("component").agg(F.min("_least").alias("cluster_id"), F.sum("_n").alias("cluster_size"))
+    return pts.join(labelled.join(clusters, "component").select(lon, lat, "cluster_id", "cluster_size"), [lon, lat]).select(
+        id_col, lon, lat, "cluster_id", "cluster_size")

@@ -1,13 +1,15 @@
-"""Pairs of nearby points with equal keys, found through neighbouring grid cells.
+"""Pairs of nearby points with equal keys, found through neighbouring cubes.
 
-Points are placed in cells at least ``radius_m`` wide; two points that close
-are in the same or adjacent cells, so each point only meets the points of
-its 3x3 neighbourhood that share its key, and the exact great-circle distance
+Points become points of a sphere in space, where neither the date line nor the
+poles are special, and are placed in cubes as wide as ``radius_m``. Two points
+that close are in the same or in adjacent cubes, so each point only meets the
+points around it that share its key, and the exact great-circle distance
 decides.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -16,23 +18,25 @@ from pyspark.sql import functions as F
 from titikcek.functions.geo import haversine_m
 from titikcek.schema import EARTH_RADIUS_M
 
+# Half of the cubes around a cube: the other half meets it from its own side.
+_AHEAD = [s for s in itertools.product((-1, 0, 1), repeat=3) if s > (0, 0, 0)]
+
 
 def near_pairs(points: DataFrame, key: str, id_col: str, radius_m: float, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Pairs ``(id_a < id_b)`` with equal ``key`` and points within ``radius_m``; min distance per pair."""
-    deg_lat = radius_m / (EARTH_RADIUS_M * math.pi / 180.0) * 1.001
-    max_abs = points.agg(F.max(F.abs(F.col(lat)))).first()[0]
-    if max_abs is None:
-        return points.sparkSession.createDataFrame([], f"{id_col}_a string, {id_col}_b string, {key} string, min_distance_m double")
-    deg_lon = deg_lat / max(math.cos(math.radians(min(float(max_abs) + deg_lat, 89.9))), 1e-6)
-    p = points.select(id_col, key, lon, lat).distinct()
-    p = p.withColumn("_cx", F.floor(F.col(lon) / deg_lon)).withColumn("_cy", F.floor(F.col(lat) / deg_lat))
-    shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    a = p.select(F.col(id_col).alias("ia"), F.col(key).alias("ka"), F.col(lon).alias("xa"), F.col(lat).alias("ya"),
-                 F.explode(shifts).alias("s"), "_cx", "_cy")
-    a = a.select("ia", "ka", "xa", "ya", (F.col("_cx") + F.col("s.dx")).alias("cx"), (F.col("_cy") + F.col("s.dy")).alias("cy"))
-    b = p.select(F.col(id_col).alias("ib"), F.col(key).alias("kb"), F.col(lon).alias("xb"), F.col(lat).alias("yb"),
-                 F.col("_cx").alias("cxb"), F.col("_cy").alias("cyb"))
-    j = a.join(b, (a["ka"] == b["kb"]) & (a["cx"] == b["cxb"]) & (a["cy"] == b["cyb"]) & (a["ia"] < b["ib"]))
+    """Pairs ``(id_a < id_b)`` with equal ``key`` and points within ``radius_m``; min distance per pair.
+
+    An id may have several points. Rows with a null do not count.
+    """
+    side = 2 * math.sin(min(radius_m / (2 * EARTH_RADIUS_M), math.pi / 2)) * 1.001 + 1e-12
+    p = points.select(F.col(id_col).alias("id"), F.col(key).alias("key"), F.col(lon).alias("lon"), F.col(lat).alias("lat")).dropna().distinct()
+    x, y = F.radians("lon"), F.radians("lat")
+    p = p.withColumns({"cx": F.floor(F.cos(y) * F.cos(x) / side), "cy": F.floor(F.cos(y) * F.sin(x) / side), "cz": F.floor(F.sin(y) / side)})
+    shifts = F.array(*(F.struct(*(F.lit(d).alias(n) for d, n in zip(s, "xyz", strict=True))) for s in [(0, 0, 0), *_AHEAD]))
+    a = p.withColumn("s", F.explode(shifts)).select(
+        F.col("id").alias("ia"), "key", F.col("lon").alias("xa"), F.col("lat").alias("ya"), F.expr("s.x = 0 AND s.y = 0 AND s.z = 0").alias("same"),
+        *((F.col(f"c{n}") + F.col(f"s.{n}")).alias(f"c{n}") for n in "xyz"))
+    b = p.withColumnsRenamed({"id": "ib", "lon": "xb", "lat": "yb"})
+    j = a.join(b, ["key", "cx", "cy", "cz"]).where("IF(same, ia < ib, ia <> ib)")
     j = j.withColumn("d", haversine_m(F.col("xa"), F.col("ya"), F.col("xb"), F.col("yb"))).where(F.col("d") <= radius_m)
-    return j.groupBy(F.col("ia").alias(f"{id_col}_a"), F.col("ib").alias(f"{id_col}_b")).agg(
-        F.min("ka").alias(key), F.min("d").alias("min_distance_m"))
+    return j.groupBy(F.least("ia", "ib").alias(f"{id_col}_a"), F.greatest("ia", "ib").alias(f"{id_col}_b")).agg(
+        F.min("key").alias(key), F.min("d").alias("min_distance_m"))

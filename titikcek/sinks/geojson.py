@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from titikcek.functions.coords import make_point
+from titikcek.sources.json_files import ARRAY_IN_OBJECT, read_objects
 
 CRS84 = "urn:ogc:def:crs:OGC:1.3:CRS84"
 
@@ -71,7 +72,10 @@ def write_areas(df: DataFrame, path: str, name: str, geometry: str = "geometry")
 
 
 def read_feature_collection(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
-    """Rows of Point FeatureCollection files: the properties plus ``lon``, ``lat`` from the geometry."""
+    """Rows of Point FeatureCollection files: the properties plus ``lon``, ``lat`` from the geometry.
+
+    A file may have any size and layout; many tasks read it.
+    """
     feature = T.StructType([
         T.StructField("type", T.StringType()),
         T.StructField("properties", properties),
@@ -80,13 +84,8 @@ def read_feature_collection(spark: SparkSession, path: str, properties: T.Struct
             T.StructField("coordinates", T.ArrayType(T.DoubleType())),
         ])),
     ])
-    schema = T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("features", T.ArrayType(feature)),
-    ])
-    docs = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
-    f = docs.select(F.explode("features").alias("f"))
+    objects = read_objects(spark, path, ARRAY_IN_OBJECT)
+    f = objects.select(F.from_json("body", feature, {"mode": "FAILFAST"}).alias("f")).where("f.type = 'Feature'")
     return f.select("f.properties.*",
-                    F.col("f.geometry.coordinates")[0].alias("lon"),
-                    F.col("f.geometry.coordinates")[1].alias("lat"))
+                    F.get("f.geometry.coordinates", F.lit(0)).alias("lon"),
+                    F.get("f.geometry.coordinates", F.lit(1)).alias("lat"))
