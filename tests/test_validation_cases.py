@@ -1,6 +1,7 @@
 """Hand-built register and boundary rows with known outcomes (all values made up for the test)."""
 
 import json
+import math
 import random
 import tempfile
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import write_parquet
-from titikcek.operators.spatial import prepare_features, spatial_join_within
+from titikcek.operators.spatial import cover_cells, prepare_features, spatial_join_within
 from titikcek.operators.validation import StrictCoordinateError
 from titikcek.plans import pipeline
 from titikcek.schema import BOUNDARY_SCHEMA, LABEL_INVALID, LABEL_OK, LABEL_OUTSIDE, REGISTER_COLUMNS, REGISTER_SCHEMA
@@ -157,3 +158,35 @@ def test_plan_has_no_python_or_nested_loop(spark, sf001):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert F is not None
+
+
+def _wavy_ring(n, x0, y0, radius):
+    """A ring of ``n`` edges around a point, with bays and capes."""
+    turns = [2 * math.pi * k / n for k in range(n)]
+    ring = [[x0 + radius * (1 + 0.3 * math.sin(9 * t)) * math.cos(t), y0 + radius * (1 + 0.3 * math.sin(9 * t)) * math.sin(t)] for t in turns]
+    return [*ring, ring[0]]
+
+
+@pytest.mark.parametrize("cell", [1.0 / 16, 0.3])
+def test_cells_of_a_winding_coast_with_holes_equal_brute_force(spark, cell):
+    parts = [[_wavy_ring(700, 105, -5, 1.0), _wavy_ring(90, 105.1, -5, 0.4)], [_wavy_ring(40, 107, -5, 0.2), _square(106.9375, -5.0625, 107, -5)]]
+    feature = ("18010010010001", "P", "K", "K", "D", json.dumps({"type": "MultiPolygon", "coordinates": parts}))
+    feats = prepare_features(spark.createDataFrame([feature], BOUNDARY_SCHEMA))
+    rnd = random.Random(2)
+    pts = [(i, rnd.uniform(103.5, 107.5), rnd.uniform(-6.5, -3.5)) for i in range(3000)]
+    pts += [(5000 + i, 103.5 + rnd.randint(0, 64) / 16, -6.5 + rnd.randint(0, 48) / 16) for i in range(500)]
+    pts += [(6000 + i, *rnd.choice(rnd.choice(parts)[0])) for i in range(100)]
+    points = spark.createDataFrame(pts, "pid long, lon double, lat double")
+    got = {r.pid for r in spatial_join_within(points, feats, how="inner", cell_deg=cell).collect()}
+    expected = {pid for pid, x, y in pts if not any(_on_edge(x, y, r) for p in parts for r in p)
+                and any(sum(_crosses(x, y, r) for r in p) % 2 for p in parts)}
+    assert got == expected and len(expected) > 500
+
+
+def test_cells_carry_only_their_own_edges(spark):
+    n = 100_000
+    feature = ("18010010010001", "P", "K", "K", "D", json.dumps({"type": "Polygon", "coordinates": [_wavy_ring(n, 105, -5, 1.5)]}))
+    cells = cover_cells(prepare_features(spark.createDataFrame([feature], BOUNDARY_SCHEMA)))
+    sizes = [r.n for r in cells.select(F.expr("aggregate(cell_parts, 0, (acc, p) -> acc + size(p.edges) + size(p.steps))").alias("n")).collect()]
+    assert n <= sum(sizes) < 1.1 * n and max(sizes) < n / 50
+    assert sizes.count(0) > len(sizes) / 2

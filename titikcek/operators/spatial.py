@@ -3,15 +3,18 @@
 Spark has no spatial predicate, so the join is an equi-join on grid cells
 followed by an exact test:
 
-1. every boundary feature is copied to each grid cell its bounding box
-   touches; every point falls in exactly one cell, so a (point, feature) pair
-   meets at most once;
-2. the strict bounding-box test prunes most candidates cheaply;
+1. every boundary feature is cut into the grid cells that it covers. A cell
+   wholly inside carries no edges. A cell that edges pass through carries
+   those edges only, and what is needed to count the edges farther right
+   (see :func:`cover_cells`), so a province with 100,000 edges is not copied to
+   each of its cells;
+2. every point falls in exactly one cell, so a (point, feature) pair meets at
+   most once;
 3. ray casting decides containment: per part, the parity of edge crossings
    of a ray towards +longitude (even-odd, so holes fall out), and a
    cross-product test rejects points on any edge.
 
-The feature side is broadcast when its measured size is below a limit (the
+The cells are broadcast when their measured size is below a limit (the
 boundary map of a province or country is small next to the register);
 otherwise both sides are shuffled on the cell, with hot cells salted.
 """
@@ -34,20 +37,36 @@ _CELL_LIMIT_DEG = 1.0e6
 # Contained: an odd number of crossings in some part and on no edge. The
 # crossing rule is half-open in latitude, so a ray through a vertex counts once.
 _WITHIN = """
-(NOT exists(flatten({edges}), e ->
+(NOT exists({parts}, p -> exists(p.edges, e ->
     (e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1) = 0
     AND {px} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
-    AND {py} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)))
-AND exists({edges}, p -> aggregate(p, 0, (acc, e) -> acc + IF(
+    AND {py} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))))
+AND exists({parts}, p -> (p.above + aggregate(p.steps, 0, (acc, y) -> acc + IF({py} < y, 1, 0)) + aggregate(p.edges, 0, (acc, e) -> acc + IF(
     ((e.y1 > {py}) != (e.y2 > {py}))
     AND (((e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1) > 0) = (e.y2 > e.y1)),
-    1, 0)) % 2 = 1)
+    1, 0))) % 2 = 1)
 """
 
+# Edges of each part that touch a row of cells.
+_ROWS = """
+transform(sequence({row_min_lat}, {row_max_lat}), r -> named_struct('row', r, 'parts', transform(part_edges, p -> filter(p, e ->
+    {row_low} <= r AND {row_high} >= r))))
+"""
 
-def within_expr(px: str, py: str, edges: str = "part_edges") -> Column:
-    """Boolean column: point (px, py) strictly inside the feature whose part edges are ``edges``."""
-    return F.expr(_WITHIN.format(px=px, py=py, edges=edges))
+# The cells of one row. Of the edges that begin right of a cell, a ray at latitude y crosses those with exactly one end above y.
+# So only their ends count: one above the row always does, one within the row for latitudes below it. Ends at the same latitude
+# cancel out, which leaves few, since most edges meet the next one.
+_CELLS = """
+filter(transform(sequence({min_lon}, {max_lon}), c -> named_struct('column', c, 'parts', filter(transform(band.parts, p -> named_struct(
+    'edges', filter(p, e -> {left} <= c AND {right} >= c),
+    'above', aggregate(p, 0, (acc, e) -> acc + IF({left} > c, IF({end1} > band.row, 1, 0) + IF({end2} > band.row, 1, 0), 0)) % 2,
+    'steps', aggregate(
+        array_sort(flatten(transform(filter(p, e -> {left} > c AND ({end1} = band.row OR {end2} = band.row)),
+                                     e -> filter(array(e.y1, e.y2), y -> {end} = band.row)))),
+        cast(array() AS array<double>),
+        (acc, y) -> IF(size(acc) > 0 AND element_at(acc, -1) = y, slice(acc, 1, size(acc) - 1), array_append(acc, y))))),
+    p -> size(p.edges) > 0 OR p.above = 1))), c -> size(c.parts) > 0)
+"""
 
 
 def cell_of(c: Column, cell_deg: float) -> Column:
@@ -78,6 +97,36 @@ def feature_cells(features: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> Da
     )
 
 
+def cover_cells(features: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """One row per (feature, grid cell that it covers at least in part), with what the cell needs to tell which points are inside.
+
+    ``cell_parts`` has an entry for each part of the feature that matters in the cell: the ``edges`` that may touch the cell, and as
+    ``above`` and ``steps`` the crossings of a ray with all edges right of it. A cell wholly inside has no edges.
+    """
+    def cell(text: str) -> str:
+        return f"floor({text} / {cell_deg!r}D)"
+
+    low, high = "least(e.y1, e.y2)", "greatest(e.y1, e.y2)"
+    rows = _ROWS.format(row_min_lat=cell("min_lat"), row_max_lat=cell("max_lat"), row_low=cell(low), row_high=cell(high))
+    columns = _CELLS.format(min_lon=cell("min_lon"), max_lon=cell("max_lon"), left=cell("least(e.x1, e.x2)"), right=cell("greatest(e.x1, e.x2)"),
+                            end1=cell("e.y1"), end2=cell("e.y2"), end=cell("y"))
+    inside = features.where(" AND ".join(f"abs({c}) <= {_CELL_LIMIT_DEG}" for c in ("min_lon", "max_lon", "min_lat", "max_lat")))
+    bands = inside.withColumn("band", F.explode(F.expr(rows))).drop("part_edges")
+    cells = bands.withColumn("cell", F.explode(F.expr(columns)))
+    return cells.select(*(c for c in features.columns if c != "part_edges"), F.col("cell.column").alias("_cx"), F.col("band.row").alias("_cy"),
+                        F.col("cell.parts").alias("cell_parts"))
+
+
+def cover_bytes(features: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> int:
+    """Upper estimate of the size of :func:`cover_cells` in bytes, measured on the data."""
+    def cells(x1: str, x2: str, y1: str, y2: str) -> str:
+        return f"(abs(floor({x1} / {cell_deg!r}D) - floor({x2} / {cell_deg!r}D)) + 1D) * (abs(floor({y1} / {cell_deg!r}D) - floor({y2} / {cell_deg!r}D)) + 1D)"
+
+    edges = f"aggregate(flatten(part_edges), 0D, (acc, e) -> acc + {cells('e.x1', 'e.x2', 'e.y1', 'e.y2')})"
+    row = features.agg(F.sum(F.expr(f"240 * {cells('min_lon', 'max_lon', 'min_lat', 'max_lat')} + 64 * {edges}")).alias("b")).first()
+    return int(row["b"] or 0)
+
+
 def feature_side_bytes(features: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> int:
     """Upper estimate of the cell table's size in bytes, measured on the data."""
     n_cells = (
@@ -109,9 +158,9 @@ def spatial_join_within(
     ``idsls`` and ``iddesa``).
     """
     feature_cols = feature_cols or ["idsls", "iddesa"]
-    cells = feature_cells(features, cell_deg).select(
+    cells = cover_cells(features, cell_deg).select(
         *[F.col(c).alias(f"_f_{c}") for c in feature_cols],
-        F.col("part_edges").alias("_f_edges"),
+        F.col("cell_parts").alias("_f_parts"),
         F.col("min_lon").alias("_f_x0"), F.col("max_lon").alias("_f_x1"),
         F.col("min_lat").alias("_f_y0"), F.col("max_lat").alias("_f_y1"),
         "_cx", "_cy",
@@ -119,7 +168,7 @@ def spatial_join_within(
     pts = points.withColumn("_px", F.col(lon).cast("double")).withColumn("_py", F.col(lat).cast("double"))
     pts = pts.withColumn("_pcx", cell_of(F.col("_px"), cell_deg)).withColumn("_pcy", cell_of(F.col("_py"), cell_deg))
 
-    small = feature_side_bytes(features, cell_deg) <= broadcast_bytes
+    small = cover_bytes(features, cell_deg) <= broadcast_bytes
     cond = [pts["_pcx"] == cells["_cx"], pts["_pcy"] == cells["_cy"]]
     if small:
         right = F.broadcast(cells)
@@ -136,7 +185,7 @@ def spatial_join_within(
         cond_col
         & (pts["_px"] > right["_f_x0"]) & (pts["_px"] < right["_f_x1"])
         & (pts["_py"] > right["_f_y0"]) & (pts["_py"] < right["_f_y1"])
-        & within_expr("_px", "_py", "_f_edges")
+        & F.expr(_WITHIN.format(px="_px", py="_py", parts="_f_parts"))
     )
     joined = pts.join(right, cond_col, how)
     return joined.select(*[pts[c] for c in points.columns], *[F.col(f"_f_{c}").alias(c) for c in feature_cols])
