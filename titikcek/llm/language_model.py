@@ -43,10 +43,23 @@ _BATCH_BYTES = 8 << 20
 _END = np.uint64(0xE5D0F7E47A3C19B5)
 _EXACT = 48  # customers up to which the number of tables is sampled from its exact distribution
 
-_pack = lambda values, kind: zstandard.compress(values.astype(kind).tobytes(), 1)
-_pack_sorted = lambda values: _pack(np.diff(values, prepend=np.uint64(0)), "<u8")
-_unpack = lambda data, kind: np.frombuffer(zstandard.decompress(data.as_buffer() if isinstance(data, pa.Scalar) else data), kind)
-_unpack_sorted = lambda data: np.cumsum(_unpack(data, "<u8"), dtype=np.uint64)
+
+def _pack(values: np.ndarray, kind: str) -> bytes:
+    """Compressed numbers: first the lowest byte of all of them, then the next one, since high bytes hardly differ."""
+    return zstandard.compress(values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes(), 1)
+
+
+def _unpack(data: bytes | pa.Scalar, kind: str) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data.as_buffer() if isinstance(data, pa.Scalar) else data), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=np.uint64(0)), "<u8")
+
+
+def _unpack_sorted(data: bytes | pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpack(data, "<u8"), dtype=np.uint64)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -264,7 +277,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 cuts = np.cumsum([0, *row["sizes"]])
                 for name, a, b in zip(row["batches"], cuts[:-1], cuts[1:], strict=True):
                     yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([row["bucket"]], pa.int32()),
-                                                      pa.array([scores[a:b].astype("<f4").tobytes()]), pa.array([_pack(seen[a:b], "<u8")])], ["batch", "bucket", "scores", "seen"])
+                                                      pa.array([_pack(scores[a:b], "<f4")]), pa.array([_pack(seen[a:b], "<u8")])], ["batch", "bucket", "scores", "seen"])
 
     answers = state.join(known, "bucket").mapInArrow(answered, "batch long, bucket int, scores binary, seen binary")
     answers = answers.groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("bucket", "scores", "seen"))).alias("answers"))
@@ -282,7 +295,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             for k in range(batch.num_rows):
                 place, starts = _unpack(batch["place"][k], "<u4"), np.frombuffer(batch["starts"][k].as_buffer(), "<i8")[:-1]
                 parts = batch["answers"][k].values if batch["answers"][k].is_valid else []
-                scores = np.concatenate([np.frombuffer(p["scores"].as_buffer(), "<f4") for p in parts] or [np.zeros(0)]).astype(np.float64)
+                scores = np.concatenate([_unpack(p["scores"], "<f4") for p in parts] or [np.zeros(0)]).astype(np.float64)
                 if len(scores) != place.max() + 1:
                     raise RuntimeError("the documents came in another order when they were read again; write them to a table first")
                 scores, seen = scores[place], np.concatenate([_unpack(p["seen"], "<u8") for p in parts])[place]
