@@ -22,7 +22,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,8 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 5, 7, 8), (0, 3, 4, 8, 10))
 LEAST_WORDS = 13
 #: Share of words that must agree.
 SIMILARITY = 0.8
+#: Words of the shortest benchmark item that a document is dropped for. Shorter ones, such as "yes", are in many clean documents.
+LEAST_ITEM_WORDS = 5
 #: Words of the benchmark that one pass over the documents looks for, on average.
 BLOCK_WORDS = 1 << 20
 
@@ -173,9 +175,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_W
     return reduce(DataFrame.unionByName, parts) if parts else docs.sparkSession.createDataFrame([], schema)
 
 
+def short_items(benchmark: DataFrame, least_item_words: int = LEAST_ITEM_WORDS) -> DataFrame:
+    """Benchmark items with text, but too few words to tell a leak from chance."""
+    return benchmark.where(_n_words().between(1, least_item_words - 1))
+
+
+def _n_words() -> Column:
+    return F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), 0))
+
+
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS, similarity: float = SIMILARITY,
-                 block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``docs`` without the documents that hold a passage of the benchmark."""
+                 block_words: int = BLOCK_WORDS, least_item_words: int = LEAST_ITEM_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a passage of the benchmark.
+
+    No document is dropped for items of fewer than ``least_item_words`` words; :func:`short_items` lists them, and
+    :func:`find_leaks` tells where they occur.
+    """
     schema = T.StructType(docs.schema.fields)
 
     def clean(frame: DataFrame, block: _Block) -> DataFrame:
@@ -187,7 +202,7 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST
 
         return frame.mapInArrow(kept, schema)
 
-    return reduce(clean, _blocks(benchmark, block_words), docs)
+    return reduce(clean, _blocks(benchmark.where(_n_words() >= least_item_words), block_words), docs)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,23 @@ def fingerprints(rows: DataFrame, *arrays: str) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list(F.when(F.col("place") == k, F.col("cell"))))["text"], " ").alias(name) for k, name in enumerate(arrays)])
 
 
+def compare_fingerprints(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``n_differing``: how many passages only one of the texts of ``fingerprint`` and ``other_fingerprint`` has.
+
+    It needs no texts, so stored fingerprints can be compared at any time. Null means that the texts differ by more than
+    fingerprints can tell, or that one of the two is missing. All other columns are kept.
+    """
+    rows = written(pairs.select(F.struct(*pairs.columns).alias("kept"), F.monotonically_increasing_id().alias("pair")), "fingerprint-pairs")
+    both = F.array(*[F.struct(F.lit(sign).alias("sign"), F.split(f"kept.{name}", " ").alias("texts")) for sign, name in ((1, "fingerprint"), (-1, "other_fingerprint"))])
+    cells = rows.select("pair", F.inline(both)).select("pair", "sign", F.explode(F.slice("texts", 2, 3 * SLOTS)).alias("text"))
+    number, n, key, check = [F.conv(F.split_part("text", F.lit("."), F.lit(k)), 16, -10).cast("long") for k in range(1, 5)]
+    cells = cells.select("pair", F.lit(SLOTS).cast("long").alias("slots"), (F.col("sign") * n).alias("n"), key.alias("key"), check.alias("check"),
+                         (F.floor(number / SLOTS) * (1 << 40) + number % SLOTS).alias("cell"))
+    peeled = _peeled(_summed(cells.repartition("pair"), "pair", "slots").where("n <> 0 OR key <> 0"), 0)
+    known = F.col("kept.fingerprint").isNotNull() & F.col("kept.other_fingerprint").isNotNull() & (F.coalesce("left", F.lit(0)) == 0)
+    return rows.join(peeled, "pair", "left").select("kept.*", F.when(known, F.coalesce("differing", F.lit(0))).alias("n_differing"))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``doc_id, text, next_text``: each text and that of the next larger ``doc_id``; the last is followed by the first.
 

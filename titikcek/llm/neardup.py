@@ -303,9 +303,17 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest ``doc_id``."""
+    """``docs`` with one document of each class, the one with the smallest ``doc_id``.
+
+    Of rows with equal ``doc_id`` and text, one stays. Rows without a ``doc_id`` all stay.
+    """
     dropped = duplicate_classes(docs, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    kept = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    repeated = written(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1").select("_repeated"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id") == F.col("_repeated")
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
