@@ -42,7 +42,7 @@ def sf001(data_root):
 def duck(sf001):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for t in ["biz_register", "sls_boundary", "biz_dump", "gc_submission"]:
+    for t in ["biz_register", "sls_boundary", "biz_dump", "gc_submission", "gc_track"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
     return con
 

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from tests.conftest import norm
 from titikcek.plans import tiles, visits
 
 START = datetime(2026, 1, 5)
@@ -50,6 +51,13 @@ def test_visits_match_a_walk_through_the_log(spark):
     assert want["gap", "a", START][3] == 1 and want["hot", "a", START][1] == 60
 
 
+def test_visits_match_the_reference_sql(spark, sf001, duck):
+    bag = lambda rows: sorted(tuple(norm(v) for v in r[:5]) + (r[6], r[5]) for r in rows)
+    got, want = bag(visits.field_visits(spark, sf001).collect()), bag(duck.sql(visits.FIELD_VISITS_SQL).fetchall())
+    assert [r[:6] for r in got] == [r[:6] for r in want]
+    assert [r[6] for r in got] == pytest.approx([r[6] for r in want], abs=1e-3)
+
+
 def test_fast_travel_matches_a_walk_through_the_submissions(spark):
     rng = random.Random(5)
     subs = [(rng.choice(["u", "v", None]), START + timedelta(seconds=rng.randrange(400) * 450.5), k, 104 + rng.random(), -5.0) for k in range(400)]

@@ -96,3 +96,28 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
         "gc_username", "submitted_at", "submission_id", parse_coord("longitude_gc").alias("lon"), parse_coord("latitude_gc").alias("lat"))
     on_map = spatial_join_within(points, prepare_features(boundaries(spark, data_dir)), how="inner").select(points.columns)
     return too_fast(on_map.dropDuplicates(["submission_id"]))  # client retries, and areas that overlap
+
+
+FIELD_VISITS_SQL = """
+WITH fixes AS (SELECT DISTINCT ON (fix_id) * FROM gc_track ORDER BY fix_id),
+subs AS (SELECT DISTINCT ON (submission_id) * FROM gc_submission ORDER BY submission_id),
+marked AS (
+  SELECT *, CASE WHEN epoch_us(fixed_at) - epoch_us(lag(fixed_at) OVER w) <= 900000000 THEN 0 ELSE 1 END AS begins
+  FROM fixes WINDOW w AS (PARTITION BY gc_username, idsbr ORDER BY fixed_at, fix_id)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY gc_username, idsbr ORDER BY fixed_at, fix_id) AS visit FROM marked),
+located AS (
+  SELECT *, lag(longitude) OVER w AS lon0, lag(latitude) OVER w AS lat0
+  FROM numbered WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+  WINDOW w AS (PARTITION BY gc_username, idsbr, visit ORDER BY fixed_at, fix_id)),
+paths AS (
+  SELECT gc_username, idsbr, visit, sum(2 * 6371000.0 * asin(sqrt(least(1.0, pow(sin(radians(latitude - lat0) / 2), 2)
+    + cos(radians(lat0)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon0) / 2), 2)))))
+    FILTER (lon0 IS NOT NULL) AS path_m
+  FROM located GROUP BY ALL),
+visits AS (
+  SELECT gc_username, idsbr, visit, min(fixed_at) AS visit_start, max(fixed_at) AS visit_end, count(*) AS fix_count
+  FROM numbered GROUP BY ALL)
+SELECT v.gc_username, v.idsbr, visit_start, visit_end, fix_count, coalesce(path_m, 0) AS path_m, count(s.submission_id) AS submission_count
+FROM visits v LEFT JOIN paths p ON p.gc_username = v.gc_username AND p.idsbr = v.idsbr AND p.visit = v.visit
+LEFT JOIN subs s ON s.gc_username = v.gc_username AND s.idsbr = v.idsbr AND submitted_at BETWEEN visit_start AND visit_end + INTERVAL 15 MINUTE
+GROUP BY ALL"""
