@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titikcek.functions.text import village_id
+from titikcek.session import shared_dir
 from titikcek.sources.boundaries import with_geometry
 
 DEFAULT_CELL_DEG = 1.0 / 16.0
@@ -127,17 +128,6 @@ def cover_bytes(features: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> int:
     return int(row["b"] or 0)
 
 
-def feature_side_bytes(features: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> int:
-    """Upper estimate of the cell table's size in bytes, measured on the data."""
-    n_cells = (
-        (F.floor(F.col("max_lon") / cell_deg) - F.floor(F.col("min_lon") / cell_deg) + 1)
-        * (F.floor(F.col("max_lat") / cell_deg) - F.floor(F.col("min_lat") / cell_deg) + 1)
-    )
-    per_row = F.lit(160) + F.lit(48) * F.size(F.flatten("part_edges"))
-    row = features.agg(F.sum(n_cells * per_row).alias("b")).first()
-    return int(row["b"] or 0)
-
-
 def spatial_join_within(
     points: DataFrame,
     features: DataFrame,
@@ -191,62 +181,61 @@ def spatial_join_within(
     return joined.select(*[pts[c] for c in points.columns], *[F.col(f"_f_{c}").alias(c) for c in feature_cols])
 
 
+# Widths in degrees of the cells in which nearest edges are sought, each an eighth of the one before.
+_SEARCH_CELLS = (64.0, 8.0, 1.0, 1 / 8, 1 / 64)
+_CELLS_PER_SIDE = 8
+# On the whole globe there are few cells of this width or more.
+_COARSE_DEG = 1.0
+
 # Projection parameter of the point on an edge, clamped to the segment.
-_T = ("greatest(0.0, least(1.0, (({px} - e.x1) * (e.x2 - e.x1) + ({py} - e.y1) * (e.y2 - e.y1))"
-      " / (pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2))))")
-_SEGMENT_DISTANCE = (
-    "array_min(transform(flatten({edges}), e -> sqrt("
-    "pow({px} - (e.x1 + " + _T + " * (e.x2 - e.x1)), 2) + "
-    "pow({py} - (e.y1 + " + _T + " * (e.y2 - e.y1)), 2))))"
-)
-
-
-def distance_to_edges_expr(px: str, py: str, edges: str = "part_edges") -> Column:
-    """Smallest planar distance (degrees) from (px, py) to any ring edge."""
-    return F.expr(_SEGMENT_DISTANCE.format(px=px, py=py, edges=edges))
-
-
-def nearest_feature(points: DataFrame, features: DataFrame, key: str, lon: str = "lon", lat: str = "lat",
-                    radii: tuple[float, ...] = (1 / 16, 1 / 2, 4.0, 32.0, 512.0),
-                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Nearest feature (by distance to its edges) for each point, searched in growing radii.
-
-    Round ``r`` joins the still-unresolved points to features whose bounding
-    box grown by ``r`` covers the point's cell (cells of size ``r``); a point
-    whose best distance is at most ``r`` is final, since every feature that
-    close is among its candidates. Unresolved points go to the next radius;
-    each round's remainder is checkpointed, so the plan does not grow. Output:
+_T = "greatest(0.0, least(1.0, ((_px - x1) * (x2 - x1) + (_py - y1) * (y2 - y1)) / (pow(x2 - x1, 2) + pow(y2 - y1, 2))))"
+_EDGE_DISTANCE = f"sqrt(pow(_px - (x1 + {_T} * (x2 - x1)), 2) + pow(_py - (y1 + {_T} * (y2 - y1)), 2))"
+# No point of a cell is nearer to the edge than the first, and none is farther from it than the second.
+_LEAST_DISTANCE = """sqrt(
+    pow(greatest(0.0, least(x1, x2) - (_cx + 1) * {w}, _cx * {w} - greatest(x1, x2)), 2) +
+    pow(greatest(0.0, least(y1, y2) - (_cy + 1) * {w}, _cy * {w} - greatest(y1, y2)), 2))"""
+_MOST_DISTANCE = """sqrt(
+    pow(greatest(abs(x1 - _cx * {w}), abs(x1 - (_cx + 1) * {w})), 2) +
+    pow(greatest(abs(y1 - _cy * {w}), abs(y1 - (_cy + 1) * {w})), 2))"""
+
+
+def edges_in_question(places: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each cell of the finest width that holds places, the edges that may be the nearest ones of a place in it.
+
+    ``places`` has ``_px, _py``, ``edges`` has ``x1, y1, x2, y2`` and columns of its own; the result adds the cell as ``_cx, _cy``. The search goes from
+    wide cells to narrow ones. A cell takes over the edges of the wider cell around it, but for those that are farther from all
+    of its points than another edge is from any of them.
+    """
+    found = None
+    for width in _SEARCH_CELLS:
+        cells = places.select(F.floor(F.col("_px") / width).alias("_cx"), F.floor(F.col("_py") / width).alias("_cy")).distinct()
+        coarse = F.broadcast if width >= _COARSE_DEG else lambda df: df
+        if found is None:
+            pairs = edges.crossJoin(coarse(cells))
+        else:
+            wider = found.withColumnsRenamed({"_cx": "_wx", "_cy": "_wy"})
+            cells = cells.withColumns({"_wx": F.floor(F.col("_cx") / _CELLS_PER_SIDE), "_wy": F.floor(F.col("_cy") / _CELLS_PER_SIDE)})
+            pairs = wider.join(coarse(cells), ["_wx", "_wy"]).drop("_wx", "_wy")
+        w = f"{width!r}D"
+        limits = pairs.groupBy("_cx", "_cy").agg(F.min(F.expr(_MOST_DISTANCE.format(w=w))).alias("_limit"))
+        # The margin is for rounding.
+        near = F.expr(_LEAST_DISTANCE.format(w=w)) <= F.col("_limit") * (1 + 1e-9) + 1e-9
+        found = pairs.join(coarse(limits), ["_cx", "_cy"]).where(near).drop("_limit").checkpoint()
+    return found
+
+
+def nearest_feature(points: DataFrame, features: DataFrame, key: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Nearest feature (by planar distance to its edges) for each point.
+
+    Each position is compared once, and only with the edges that :func:`edges_in_question` leaves for its cell, however far away the features are. Output:
     ``key``, ``nearest_idsls``, ``distance_deg``. Ties go to the smallest id.
     """
-    spark = points.sparkSession
-    todo = points.select(key, F.col(lon).alias("_px"), F.col(lat).alias("_py"))
-    done = []
-    for r in radii:
-        grown = features.select(
-            F.col("idsls").alias("_fid"), F.col("part_edges").alias("_f_edges"),
-            (F.col("min_lon") - r).alias("_x0"), (F.col("max_lon") + r).alias("_x1"),
-            (F.col("min_lat") - r).alias("_y0"), (F.col("max_lat") + r).alias("_y1"))
-        cells = (grown
-                 .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_x0") / r), F.floor(F.col("_x1") / r))))
-                 .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_y0") / r), F.floor(F.col("_y1") / r)))))
-        size = feature_side_bytes(features.withColumn("min_lon", F.col("min_lon") - r)
-                                  .withColumn("max_lon", F.col("max_lon") + r)
-                                  .withColumn("min_lat", F.col("min_lat") - r)
-                                  .withColumn("max_lat", F.col("max_lat") + r), r)
-        right = F.broadcast(cells) if size <= broadcast_bytes else cells
-        pts = todo.withColumn("_pcx", F.floor(F.col("_px") / r)).withColumn("_pcy", F.floor(F.col("_py") / r))
-        j = pts.join(right, (pts["_pcx"] == right["_cx"]) & (pts["_pcy"] == right["_cy"]))
-        j = j.withColumn("_d", distance_to_edges_expr("_px", "_py", "_f_edges"))
-        best = j.groupBy(key).agg(F.min(F.struct("_d", "_fid")).alias("_b")).select(
-            key, F.col("_b._fid").alias("nearest_idsls"), F.col("_b._d").alias("distance_deg"))
-        final = best.where(F.col("distance_deg") <= r)
-        if r == radii[-1]:
-            done.append(best)
-            break
-        final = final.checkpoint()
-        done.append(final)
-        todo = todo.join(final.select(key), key, "left_anti").checkpoint()
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+    shared_dir(points.sparkSession)
+    points = points.select(key, F.col(lon).alias("_px"), F.col(lat).alias("_py"))
+    places = points.select("_px", "_py").dropna().distinct().checkpoint()
+    edges = features.select(F.col("idsls").alias("_fid"), F.explode(F.flatten("part_edges")).alias("e")).select("_fid", "e.*").dropna().checkpoint()
+    finest = _SEARCH_CELLS[-1]
+    in_cells = places.withColumns({"_cx": F.floor(F.col("_px") / finest), "_cy": F.floor(F.col("_py") / finest)})
+    pairs = in_cells.join(edges_in_question(places, edges), ["_cx", "_cy"])
+    best = pairs.groupBy("_px", "_py").agg(F.min(F.struct(F.expr(_EDGE_DISTANCE).alias("d"), "_fid")).alias("_b"))
+    return points.join(best, ["_px", "_py"]).select(key, F.col("_b._fid").alias("nearest_idsls"), F.col("_b.d").alias("distance_deg"))

@@ -397,7 +397,7 @@ def nearest_village_distance(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     all_features = prepare_features(boundaries(spark, data_dir))
     inside = spatial_join_within(pts.select("_row", "lon", "lat"), all_features, how="inner").select("_row")
-    outside = pts.join(inside, "_row", "left_anti")
+    outside = pts.join(inside, "_row", "left_anti").checkpoint()
     named = all_features.where(F.col("idsls").isNotNull())
     near = nearest_feature(outside.select("_row", "lon", "lat"), named, "_row")
     return outside.join(near, "_row", "left").select("idsbr", "nearest_idsls", "distance_deg")
