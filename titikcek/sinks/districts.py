@@ -47,6 +47,17 @@ def district_names(register: DataFrame) -> DataFrame:
     )
 
 
+def with_outputs(register: DataFrame, names: DataFrame) -> DataFrame:
+    """Every register row with ``KBLI`` and the output that it goes to; ``names`` has one row per code as ``_kdkab, _name``."""
+    rows = register.select(*REGISTER_COLUMNS, extract_kbli("kegiatan_usaha").alias("KBLI"))
+    # The few names are broadcast: a shuffle by code would send each district's rows through one task.
+    rows = rows.join(F.broadcast(names), rows["kdkab"].eqNullSafe(names["_kdkab"]), "left")
+    rows = rows.withColumn(FILE_COLUMN, district_file_name("SBR_", F.col("kdkab"), F.col("_name")))
+    # Codes that share a file name, such as a missing and an empty one, stay in folders of their own.
+    rows = rows.withColumn(CODE_COLUMN, F.coalesce(F.concat(F.lit("kd"), "kdkab"), F.lit("none")))
+    return rows.select(*REGISTER_COLUMNS, "KBLI", FILE_COLUMN, CODE_COLUMN)
+
+
 def convert_register_by_district(spark: SparkSession, register: DataFrame, out_dir: str) -> DataFrame:
     """Every register row plus ``KBLI``, one output ``SBR_<kdkab>_<name>`` per district.
 
@@ -56,13 +67,7 @@ def convert_register_by_district(spark: SparkSession, register: DataFrame, out_d
     """
     names = district_names(register).select(
         F.col("kdkab").alias("_kdkab"), F.col("nmkab").alias("_name"))
-    rows = register.select(*REGISTER_COLUMNS, extract_kbli("kegiatan_usaha").alias("KBLI"))
-    rows = rows.join(names, rows["kdkab"].eqNullSafe(names["_kdkab"]), "left")
-    rows = rows.withColumn(FILE_COLUMN, district_file_name("SBR_", F.col("kdkab"), F.col("_name")))
-    # Codes that share a file name, such as a missing and an empty one, stay in folders of their own.
-    rows = rows.withColumn(CODE_COLUMN, F.coalesce(F.concat(F.lit("kd"), "kdkab"), F.lit("none")))
-    rows.select(*REGISTER_COLUMNS, "KBLI", FILE_COLUMN, CODE_COLUMN).write.mode("overwrite") \
-        .partitionBy(FILE_COLUMN, CODE_COLUMN).parquet(out_dir)
+    with_outputs(register, names).write.mode("overwrite").partitionBy(FILE_COLUMN, CODE_COLUMN).parquet(out_dir)
     if not _has_partitions(spark, out_dir):
         return spark.createDataFrame([], "kdkab string, nmkab string, file_name string, row_count bigint")
     written = spark.read.option("basePath", out_dir).parquet(out_dir)
