@@ -51,17 +51,20 @@ def _paragraphs(text: str, least_words: int) -> Iterator[tuple[int, str]]:
             yield number, line
 
 
-def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` (document and number of the first line, from 0) and ``text`` of every paragraph of enough words."""
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(k, *p) for k, text in enumerate(batch["text"].to_pylist()) for p in _paragraphs(text or "", least_words)]
+def _listed(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """Document, line number and text of the paragraphs. A batch has thousands of texts; a few at a time keep the memory small, here and in the next step."""
+    for batch in batches:
+        for a, b in slices(batch["text"]):
+            rows = [(k, *p) for k, text in enumerate(batch["text"].slice(a, b - a).to_pylist(), a) for p in _paragraphs(text or "", least_words)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array([k for k, _, _ in rows], pa.int64())), pa.array([n for _, n, _ in rows], pa.int32()),
                 pa.array([text for _, _, text in rows], pa.string())], ["doc", "paragraph", "text"])
 
+
+def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id`` (document and number of the first line, from 0) and ``text`` of every paragraph of enough words."""
     schema = T.StructType().add("doc", docs.schema["doc_id"].dataType).add("paragraph", T.IntegerType()).add("text", T.StringType())
-    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(found, schema).select(F.struct("doc", "paragraph").alias("doc_id"), "text")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(lambda batches: _listed(batches, least_words), schema).select(F.struct("doc", "paragraph").alias("doc_id"), "text")
 
 
 def _marks(words: np.ndarray, reach: int) -> np.ndarray:
