@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,8 @@ from titikcek.functions.coords import make_point
 from titikcek.sources.json_files import ARRAY_IN_OBJECT, read_objects
 
 CRS84 = "urn:ogc:def:crs:OGC:1.3:CRS84"
+#: Features that are written at a time; they stay Arrow text and never become Python strings.
+_LINES = 1000
 
 
 def _header(name: str) -> str:
@@ -39,20 +42,19 @@ def feature_lines(df: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFram
 def _write_lines(lines: DataFrame, path: str, name: str) -> None:
     header = _header(name)
 
-    def wrap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Features after the first carry a leading comma, so no look-ahead is needed.
         first = True
-        yield pd.DataFrame({"value": [header]})
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vals = pdf["value"].tolist()
-            out = [vals[0] if first else "," + vals[0]] + ["," + v for v in vals[1:]]
-            first = False
-            yield pd.DataFrame({"value": out})
-        yield pd.DataFrame({"value": ["]", "}"]})
-
-    wrapped = lines.mapInPandas(wrap, T.StructType([T.StructField("value", T.StringType())]))
+        yield pa.RecordBatch.from_arrays([pa.array([header])], ["value"])
+        for batch in batches:
+            for k in range(0, batch.num_rows, _LINES):
+                lines = batch["value"].slice(k, _LINES)
+                commas = pa.array([""] * first + [","] * (len(lines) - first))
+                yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(commas, lines, "")], ["value"])
+                first = False
+        yield pa.RecordBatch.from_arrays([pa.array(["]", "}"])], ["value"])
+
+    wrapped = lines.mapInArrow(wrap, "value string")
     wrapped.write.mode("overwrite").text(path)
 
 
