@@ -4,9 +4,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.conftest import as_bag
-from titikcek.schema import SUBMISSION_SCHEMA
+from titikcek.schema import DUMP_SCHEMA, SUBMISSION_SCHEMA
 from titikcek.sources.dumps import extract_register_with_source
 from titikcek.streaming import dumps as SD
 from titikcek.streaming import submissions as SS
@@ -43,6 +44,21 @@ def test_ingest_dumps_matches_batch_parse(spark, sf001):
     assert as_bag(got) == as_bag(batch)
 
 
+def test_ingest_holds_no_lines_in_memory(spark, tmp_path, monkeypatch):
+    """Both kinds of line arrive without a copy of the parsed batch, which one task would have to read back whole."""
+    rows = [("a.json", k, None, body) for k, body in enumerate(['{"idsbr": "1"}', '{"idsbr": "2', '{"idsbr": 3.0}'])]
+    spark.createDataFrame(rows, DUMP_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/biz_dump.parquet")
+    held = []
+    for kind in {DataFrame, type(spark.range(1))}:
+        for name in ("persist", "cache"):
+            monkeypatch.setattr(kind, name, lambda df, *_: held.append(df) or df)
+    SD.run_ingest(spark, f"{tmp_path}/biz_dump.parquet", f"{tmp_path}/out")
+    staged = SD.read_append_table(spark, f"{tmp_path}/out/staged", SD.STAGED_SCHEMA).select("idsbr", "line_no").collect()
+    bad = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "line_no", "body").collect()
+    assert sorted(map(tuple, staged)) == [("1", 0), ("3.0", 2)] and list(map(tuple, bad)) == [("a.json", 1, '{"idsbr": "2')]
+    assert not held
+
+
 def test_each_hourly_window_is_final_once(spark, sf001, duck, tmp_path):
     """Submissions in eight files by arrival, taken two at a time with a restart in between; then one more file out of order."""
     subs = spark.read.parquet(f"{sf001}/gc_submission.parquet").toPandas().sort_values("received_at", kind="stable")

@@ -31,13 +31,10 @@ def run_ingest(spark: SparkSession, source_glob: str, out_dir: str, available_no
     stream = reader.parquet(source_glob)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = J.parse_records(batch).persist()
-        good = parsed.where("well_formed").select(
-            *[parsed["record"][c].alias(c) for c in REGISTER_COLUMNS], "file_name", "line_no")
+        # Each write reads the lines anew: parsed ones held in memory would be many times the size of their file.
+        good = J.extract_register_with_source(batch).drop("dumped_at")
         write_batch(good, f"{out_dir}/staged", batch_id)
-        write_batch(parsed.where("NOT well_formed").select("file_name", "line_no", "dumped_at", "body"),
-                    f"{out_dir}/quarantine", batch_id)
-        parsed.unpersist()
+        write_batch(J.quarantine_bad_lines(batch), f"{out_dir}/quarantine", batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
