@@ -6,7 +6,7 @@ import tempfile
 
 from tests.conftest import write_parquet
 from titikcek.operators.graph import connected_components
-from titikcek.operators.proximity import near_pairs
+from titikcek.operators.proximity import near_pairs, points_in_cubes
 from titikcek.plans import entities
 from titikcek.schema import REGISTER_COLUMNS, REGISTER_SCHEMA
 
@@ -123,6 +123,15 @@ def test_near_pairs_at_the_date_line_and_the_poles(spark):
     assert all(math.isclose(got[k], expected[k], abs_tol=1e-6) for k in got)
 
 
+def test_most_points_are_compared_in_their_own_cube_only(spark):
+    """A point goes to an adjacent cube only if it is near it, so the pairs of a register take hardly more rows than it has."""
+    rnd = random.Random(8)
+    pts = spark.createDataFrame([(f"{i:05d}", "k", rnd.uniform(100, 110), rnd.uniform(-10, 0)) for i in range(4000)],
+                                "id string, key string, lon double, lat double")
+    placed = points_in_cubes(pts, 50.0)
+    assert placed.where("own").count() == 4000 and placed.count() < 8000
+
+
 def test_a_shared_position_is_one_place_of_its_weight(spark):
     from titikcek.operators.clustering import density_clusters
 
