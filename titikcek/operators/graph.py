@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     edge with a null end is ignored. An empty edge list gives no rows.
     """
     shared_dir(edges.sparkSession)
-    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
     alone = given.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
     links = given.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = _fingerprint(links)
