@@ -107,6 +107,40 @@ def test_density_clusters_match_brute_force(spark):
     assert got == expected
 
 
+def test_crowded_places_cluster_without_listing_their_pairs(spark):
+    """30,000 positions within 400 metres have 450 million pairs."""
+    from titikcek.operators.clustering import density_clusters
+
+    rnd = random.Random(4)
+    pts = [(f"{i:05d}", 105 + rnd.uniform(0, 0.0025), -5 + rnd.uniform(0, 0.0025)) for i in range(30000)] + [("alone", 105.1, -5.0)]
+    got = density_clusters(spark.createDataFrame(pts, "id string, lon double, lat double"), "id", 500.0, 5)
+    assert [tuple(r) for r in got.groupBy("cluster_id", "cluster_size").count().collect()] == [("00000", 30000, 30000)]
+
+
+def test_groups_about_a_radius_apart_join_if_any_two_points_are_near(spark):
+    from titikcek.operators.clustering import density_clusters
+
+    rnd, groups = random.Random(6), []
+    for g in range(80):
+        lon, lat = (100 + g * 0.1, rnd.uniform(-50, 50)) if g % 4 else (180.0, -60 + g)
+        turn, apart, wide = rnd.uniform(0, 6.3), rnd.uniform(560, 800), 111195 * math.cos(math.radians(lat))
+        pts = []
+        for i in range(60):
+            r, t = 130 * math.sqrt(rnd.random()), rnd.uniform(0, 6.3)
+            x, y = r * math.cos(t) + (i % 2) * apart * math.cos(turn), r * math.sin(t) + (i % 2) * apart * math.sin(turn)
+            pts.append((f"{g:02d}-{i:02d}", (lon + x / wide + 180) % 360 - 180, lat + y / 111195))
+        groups.append(pts)
+    df = spark.createDataFrame([p for pts in groups for p in pts], "id string, lon double, lat double")
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in density_clusters(df, "id", 500.0, 5).collect()}
+    joined = 0
+    for pts in groups:
+        one = any(_hav(*a[1:], *b[1:]) <= 500 for a in pts[::2] for b in pts[1::2])
+        joined += one
+        for i, p in enumerate(pts):
+            assert got[p[0]] == ((pts[0][0], 60) if one else (pts[i % 2][0], 30))
+    assert 10 < joined < 70
+
+
 def test_near_pairs_at_the_date_line_and_the_poles(spark):
     rnd = random.Random(5)
     pts = [(f"d{i:03d}", "k", rnd.choice([-180.0, 180.0, 179.9995, -179.9996]), rnd.choice([0.0, 60.0]) + rnd.randint(0, 5) * 0.0002) for i in range(40)]

@@ -2,21 +2,80 @@
 
 A point is *core* when at least ``min_points`` points, itself included, lie
 within ``radius_m``; core points within ``radius_m`` of each other are
-linked, and clusters are the connected components of those links. Neighbour
-pairs come from the grid-cell neighbourhood join of
-:mod:`titikcek.operators.proximity`, so each point only meets points of
-adjacent cells.
+linked, and clusters are the connected components of those links.
+
+Pairs of neighbours grow with the square of the density, so they are not
+listed. Points are placed in cubes so small that all points of a cube are
+within ``radius_m`` of each other: a cube of ``min_points`` has core points
+only, the core points of a cube are always one cluster, and links are sought
+between cubes. Only points of thinly filled cubes count their neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from titikcek.functions.geo import haversine_m
 from titikcek.operators.graph import connected_components
-from titikcek.operators.proximity import near_pairs
+from titikcek.operators.proximity import chord, cube_of, half_of_shifts, in_space, shift_cubes
 from titikcek.session import shared_dir
 
+_CUBE = ["cx", "cy", "cz"]
+
+
+def _core_places(places: DataFrame, side: float, reach: float, radius_m: float, min_points: int) -> DataFrame:
+    """Places with at least ``min_points`` points within ``radius_m``."""
+    filled = places.join(places.groupBy(*_CUBE).agg(F.sum("_n").alias("_mates")), _CUBE).checkpoint()
+    around = [s for s in itertools.product(range(-2, 3), repeat=3) if s != (0, 0, 0)]
+    thin = shift_cubes(filled.where(F.col("_mates") < min_points), around, side, reach).select(
+        F.col("lon").alias("_lon"), F.col("lat").alias("_lat"), *_CUBE)
+    met = thin.join(places.select("lon", "lat", "_n", *_CUBE), _CUBE).where(haversine_m("_lon", "_lat", "lon", "lat") <= radius_m)
+    others = met.groupBy(F.col("_lon").alias("lon"), F.col("_lat").alias("lat")).agg(F.sum("_n").alias("_others"))
+    enough = F.col("_mates") + F.coalesce("_others", F.lit(0)) >= min_points
+    return filled.join(others, ["lon", "lat"], "left").where(enough).drop("_mates", "_others")
+
+
+def _gap(a: str, b: str) -> Column:
+    """Square of the distance between the boxes around the places of two cubes."""
+    parts = [F.greatest(F.col(f"{b}.low_{n}") - F.col(f"{a}.high_{n}"), F.col(f"{a}.low_{n}") - F.col(f"{b}.high_{n}"), F.lit(0.0)) for n in "xyz"]
+    return parts[0] * parts[0] + parts[1] * parts[1] + parts[2] * parts[2]
+
+
+def _cube_clusters(core: DataFrame, side: float, reach: float, radius_m: float) -> DataFrame:
+    """``_cube, component`` for every cube with core places; two cubes are linked by any two places within ``radius_m``."""
+    # The outermost places of a cube span its box, and are the first to be compared.
+    spots = [F.struct(*(F.col(m) for m in order)) for order in ("xyz", "yzx", "zxy")]
+    ends = [f(s) for s in spots for f in (F.min, F.max)]
+    cubes = core.groupBy("_cube", *_CUBE).agg(*(e.alias(f"_e{i}") for i, e in enumerate(ends)))
+    box = [F.col(f"_e{2 * i + j}.{n}").alias(f"{side_name}_{n}") for i, n in enumerate("xyz") for j, side_name in enumerate(("low", "high"))]
+    tips = F.array(*(F.struct(*(F.col(f"_e{i}.{n}").alias(n) for n in "xyz")) for i in range(6)))
+    cubes = cubes.select(*_CUBE, F.struct("_cube", *box, F.array_distinct(tips).alias("tips")).alias("a")).checkpoint()
+    pairs = shift_cubes(cubes, half_of_shifts(2), side).drop("own").join(cubes.withColumnRenamed("a", "b"), _CUBE).where(_gap("a", "b") <= reach * reach)
+    sure = (chord(radius_m) * 0.999) ** 2
+
+    def close(p: Column, q: Column) -> Column:
+        x, y, z = (p[n] - q[n] for n in "xyz")
+        return x * x + y * y + z * z <= sure
+
+    linked = F.exists("a.tips", lambda p: F.exists("b.tips", lambda q: close(p, q)))
+    pairs = pairs.select(F.col("a._cube").alias("_a"), F.col("b._cube").alias("_b"), linked.alias("_linked")).checkpoint()
+    # Every cube is linked to itself, so isolated ones form clusters of their own.
+    own = cubes.select(F.col("a._cube").alias("_a"), F.col("a._cube").alias("_b"))
+    first = connected_components(pairs.where("_linked").select("_a", "_b").unionByName(own), "_a", "_b").checkpoint()
+
+    # All places of two cubes are compared only where that may still join two clusters.
+    open_pairs = pairs.where("NOT _linked").join(first.select(F.col("node").alias("_a"), F.col("component").alias("_ca")), "_a")
+    open_pairs = open_pairs.join(first.select(F.col("node").alias("_b"), F.col("component").alias("_cb")), "_b").where("_ca <> _cb")
+    left = core.select(F.col("_cube").alias("_a"), F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+    right = core.select(F.col("_cube").alias("_b"), "lon", "lat")
+    found = open_pairs.join(left, "_a").join(right, "_b").where(haversine_m("_lon", "_lat", "lon", "lat") <= radius_m).select("_ca", "_cb").distinct()
+    every = first.select(F.col("component").alias("_ca"), F.col("component").alias("_cb")).distinct()
+    merged = connected_components(found.unionByName(every), "_ca", "_cb").select(F.col("node").alias("_first"), "component")
+    return first.select(F.col("node").alias("_cube"), F.col("component").alias("_first")).join(merged, "_first").drop("_first")
+
 
 def density_clusters(points: DataFrame, id_col: str, radius_m: float, min_points: int,
                      lon: str = "lon", lat: str = "lat") -> DataFrame:
@@ -26,20 +85,15 @@ def density_clusters(points: DataFrame, id_col: str, radius_m: float, min_points
     which thousands of points share is compared once. Repeated rows count once.
     """
     shared_dir(points.sparkSession)
+    reach = chord(radius_m) * 1.001 + 1e-12
+    # The diagonal of a cube is a little shorter than the radius.
+    side = max(chord(radius_m) * 0.999 / 3 ** 0.5, 1e-15)
     # Adding 0 turns -0 into 0.
-    pts = points.select(id_col, (F.col(lon) + 0.0).alias(lon), (F.col(lat) + 0.0).alias(lat)).distinct()
-    places = pts.groupBy(lon, lat).agg(F.count(F.lit(1)).alias("_n"), F.min(id_col).alias("_least"))
-    places = places.withColumn("_place", F.concat_ws(" ", lon, lat)).withColumn("_k", F.lit(0)).checkpoint()
-    pairs = near_pairs(places, "_k", "_place", radius_m, lon, lat).select("_place_a", "_place_b").checkpoint()
-    both = pairs.unionByName(pairs.select(F.col("_place_b").alias("_place_a"), F.col("_place_a").alias("_place_b")))
-    around = both.join(places.select(F.col("_place").alias("_place_b"), "_n"), "_place_b").groupBy(F.col("_place_a").alias("_place")).agg(F.sum("_n").alias("_around"))
-    core = places.join(around, "_place", "left").where(F.col("_n") + F.coalesce("_around", F.lit(0)) >= min_points).drop("_k", "_around")
-    links = pairs.join(core.select(F.col("_place").alias("_place_a")), "_place_a", "left_semi")
-    links = links.join(core.select(F.col("_place").alias("_place_b")), "_place_b", "left_semi")
-    # Every core place is linked to itself, so isolated ones form clusters of their own.
-    own = core.select(F.col("_place").alias("_place_a"), F.col("_place").alias("_place_b"))
-    comps = connected_components(links.unionByName(own), "_place_a", "_place_b")
-    labelled = core.join(comps, core["_place"] == comps["node"])
+    pts = points.select(id_col, (F.col(lon) + 0.0).alias("lon"), (F.col(lat) + 0.0).alias("lat")).distinct().checkpoint()
+    places = pts.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("_n"), F.min(id_col).alias("_least"))
+    places = places.where("lon IS NOT NULL AND lat IS NOT NULL").withColumns(in_space("lon", "lat")).withColumns(cube_of(side)).checkpoint()
+    core = _core_places(places, side, reach, radius_m, min_points).withColumn("_cube", F.concat_ws(" ", *_CUBE)).checkpoint()
+    labelled = core.join(_cube_clusters(core, side, reach, radius_m), "_cube").select("lon", "lat", "_n", "_least", "component").checkpoint()
     clusters = labelled.groupBy("component").agg(F.min("_least").alias("cluster_id"), F.sum("_n").alias("cluster_size"))
-    return pts.join(labelled.join(clusters, "component").select(lon, lat, "cluster_id", "cluster_size"), [lon, lat]).select(
-        id_col, lon, lat, "cluster_id", "cluster_size")
+    named = labelled.join(clusters, "component").select("lon", "lat", "cluster_id", "cluster_size")
+    return pts.join(named, ["lon", "lat"]).select(id_col, F.col("lon").alias(lon), F.col("lat").alias(lat), "cluster_id", "cluster_size")
