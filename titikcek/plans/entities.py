@@ -13,6 +13,7 @@ from titikcek.functions.coords import in_lat_range, in_lon_range, parse_coord
 from titikcek.operators.graph import connected_components
 from titikcek.operators.proximity import near_pairs
 from titikcek.plans.pipeline import register
+from titikcek.session import shared_dir
 
 NEAR_DUPLICATE_M = 50.0
 
@@ -48,7 +49,9 @@ def business_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     hub = company.groupBy("perusahaan_id").agg(F.min("idsbr").alias("hub"))
     star = company.join(hub, "perusahaan_id").select(F.col("idsbr").alias("src"), F.col("hub").alias("dst"))
     near = near_duplicate_businesses(spark, data_dir).select(F.col("idsbr_a").alias("src"), F.col("idsbr_b").alias("dst"))
-    comps = connected_components(star.unionByName(near))
+    shared_dir(spark)
+    # The search reads its links more than once.
+    comps = connected_components(star.unionByName(near).checkpoint())
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").where(F.col("group_size") >= 2).select(
         F.col("node").alias("idsbr"), F.col("component").alias("group_id"), "group_size")
