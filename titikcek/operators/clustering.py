@@ -69,9 +69,19 @@ def _cube_clusters(core: DataFrame, side: float, reach: float, radius_m: float)
     # All places of two cubes are compared only where that may still join two clusters.
     open_pairs = pairs.where("NOT _linked").join(first.select(F.col("node").alias("_a"), F.col("component").alias("_ca")), "_a")
     open_pairs = open_pairs.join(first.select(F.col("node").alias("_b"), F.col("component").alias("_cb")), "_b").where("_ca <> _cb")
-    left = core.select(F.col("_cube").alias("_a"), F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
-    right = core.select(F.col("_cube").alias("_b"), "lon", "lat")
-    found = open_pairs.join(left, "_a").join(right, "_b").where(haversine_m("_lon", "_lat", "lon", "lat") <= radius_m).select("_ca", "_cb").distinct()
+    open_pairs = open_pairs.checkpoint()
+
+    def facing(mine: str, other: str) -> DataFrame:
+        """Places of the cube ``mine`` that are near the box of the cube ``other``."""
+        boxes = cubes.select(F.col("a._cube").alias(other), F.col("a").alias("box"))
+        off = [F.greatest(F.col(f"box.low_{n}") - F.col(n), F.col(n) - F.col(f"box.high_{n}"), F.lit(0.0)) for n in "xyz"]
+        places = core.select(F.col("_cube").alias(mine), "lon", "lat", *"xyz")
+        met = open_pairs.join(boxes, other).join(places, mine)
+        return met.where(off[0] * off[0] + off[1] * off[1] + off[2] * off[2] <= reach * reach)
+
+    left = facing("_a", "_b").select("_a", "_b", F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+    right = facing("_b", "_a").select("_a", "_b", "_ca", "_cb", "lon", "lat")
+    found = left.join(right, ["_a", "_b"]).where(haversine_m("_lon", "_lat", "lon", "lat") <= radius_m).select("_ca", "_cb").distinct().checkpoint()
     every = first.select(F.col("component").alias("_ca"), F.col("component").alias("_cb")).distinct()
     merged = connected_components(found.unionByName(every), "_ca", "_cb").select(F.col("node").alias("_first"), "component")
     return first.select(F.col("node").alias("_cube"), F.col("component").alias("_first")).join(merged, "_first").drop("_first")
